@@ -32,9 +32,13 @@ def _window(keys: Sequence[str]) -> Window:
 
 
 def sequence_windows(df: DataFrame, keys: Sequence[str], order: str, value: str, n: int,
-                     block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                     block_size: int = DEFAULT_BLOCK, min_len: int | None = None) -> DataFrame:
     """Every window of ``n`` consecutive values of each key's sequence (step 1, no padding).
 
+    With ``min_len`` below n, windows near the end of a sequence are kept while they hold at least
+    ``min_len`` values (their ``items`` are shorter, ``last_order`` is that of their last row), so
+    one pass serves several window lengths.
+
     ``order`` must be numeric and unique within a key; ``value`` must not be null.
     Returns ``keys + [pos, first_order, last_order, items]``: ``pos`` is the 0-based position of the
     window's first row in its key's sequence, ``items`` the n values, ``first_order``/``last_order``
@@ -77,9 +81,9 @@ def sequence_windows(df: DataFrame, keys: Sequence[str], order: str, value: str,
         (F.col("_off") + F.col("_rn")).cast("long").alias("pos"),
         items.alias("items"),
         ords.alias("_orders"),
-    ).filter(F.size("items") == n)
+    ).filter(F.size("items") >= (n if min_len is None else min_len))
     return out.select(*keys, "pos", F.col("_orders")[0].alias("first_order"),
-                      F.col("_orders")[n - 1].alias("last_order"), "items")
+                      F.element_at("_orders", -1).alias("last_order"), "items")
 
 
 def sequence_positions(df: DataFrame, keys: Sequence[str], order: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
