@@ -11,7 +11,7 @@ from flowlens.operators import flows as fl
 from flowlens.operators.metrics import confusion_counts
 from flowlens.operators.profiling import markov_scores, seed_model, shared_state_scores
 from flowlens.operators.sequences import sequence_windows, join_items, transition_counts, transition_model
-from flowlens.plans.flows import host_grams, symbol_flows
+from flowlens.plans.flows import _CLEAN, _HOST_GRAMS, _SYMBOLS, host_grams, symbol_flows
 from flowlens.sources import tables
 
 TOLERANCE = 0.3
@@ -187,3 +187,107 @@ def fingerprint_host_matches(spark: SparkSession, folder: str) -> DataFrame:
     m = F.coalesce("matched", F.lit(0)).cast("long")
     return out.select("host", m.alias("matched"), (m > 0).alias("flagged"),
                       F.coalesce("infected", F.lit(False)).alias("infected"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Independent single-node statements of what the jobs above return, over the stored tables registered
+# as views under their own names; used as test oracles.
+
+_STATES = """seq AS (SELECT src_addr, pos, gram, lead(gram) OVER (PARTITION BY src_addr ORDER BY pos) AS nxt,
+                row_number() OVER (PARTITION BY src_addr ORDER BY pos) AS rn FROM host_grams),
+trans AS (SELECT src_addr, gram AS from_state, coalesce(nxt, 'END') AS to_state FROM seq
+          UNION ALL SELECT src_addr, 'START', gram FROM seq WHERE rn = 1
+          UNION ALL SELECT DISTINCT s.src_addr, 'START', 'END' FROM symbols s
+                    WHERE NOT EXISTS (SELECT 1 FROM host_grams g WHERE g.src_addr = s.src_addr)),
+cnt AS (SELECT src_addr, from_state, to_state, count(*) AS n FROM trans GROUP BY ALL),
+model AS (SELECT src_addr, from_state, to_state, n, n / sum(n) OVER (PARTITION BY src_addr, from_state) AS p FROM cnt)"""
+
+PROTOCOL_STATE_WINDOWS_SQL = f"""WITH {_CLEAN},
+w AS (SELECT src_addr, proto, lead(proto) OVER (PARTITION BY src_addr ORDER BY flow_id) AS nxt,
+             row_number() OVER (PARTITION BY src_addr ORDER BY flow_id) - 1 AS pos FROM clean)
+SELECT src_addr, CAST(pos AS BIGINT) AS pos, proto || '-' || nxt AS state FROM w WHERE nxt IS NOT NULL"""
+
+HOST_TRANSITION_MODEL_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_HOST_GRAMS}, {_STATES}
+SELECT src_addr, from_state, to_state, n, p FROM model"""
+
+MARKOV_SIMILARITY_SCORES_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_HOST_GRAMS}, {_STATES},
+seed AS (SELECT min(host) AS seed FROM host_labels WHERE status = 'infected' AND host IN (SELECT src_addr FROM symbols)),
+sm AS (SELECT from_state, to_state, p FROM model WHERE src_addr = (SELECT seed FROM seed)),
+others AS (SELECT DISTINCT src_addr FROM symbols WHERE src_addr <> (SELECT seed FROM seed)),
+cells AS (SELECT o.src_addr, s.p AS ps, h.p AS ph FROM others o CROSS JOIN sm s
+          LEFT JOIN model h ON h.src_addr = o.src_addr AND h.from_state = s.from_state AND h.to_state = s.to_state
+          UNION ALL
+          SELECT h.src_addr, NULL, h.p FROM model h JOIN others o ON o.src_addr = h.src_addr
+          WHERE NOT EXISTS (SELECT 1 FROM sm s WHERE s.from_state = h.from_state AND s.to_state = h.to_state))
+SELECT o.src_addr, count(c.src_addr) FILTER (WHERE abs(coalesce(c.ps, 0) - coalesce(c.ph, 0)) < 0.3) AS score
+FROM others o LEFT JOIN cells c USING (src_addr) GROUP BY o.src_addr"""
+
+_CAPTURE_SCORES = """cg AS (SELECT capture_id, src_addr, flow_id, symbol,
+              lead(symbol, 1) OVER w AS s1, lead(symbol, 2) OVER w AS s2,
+              row_number() OVER w AS k FROM symbols WINDOW w AS (PARTITION BY capture_id, src_addr ORDER BY flow_id)),
+grams AS (SELECT capture_id, src_addr, k, symbol || ',' || s1 || ',' || s2 AS gram FROM cg WHERE s2 IS NOT NULL),
+gseq AS (SELECT capture_id, src_addr, gram, lead(gram) OVER (PARTITION BY capture_id, src_addr ORDER BY k) AS nxt,
+                row_number() OVER (PARTITION BY capture_id, src_addr ORDER BY k) AS rn FROM grams),
+ctrans AS (SELECT capture_id, src_addr, gram AS f, coalesce(nxt, 'END') AS t FROM gseq
+           UNION ALL SELECT capture_id, src_addr, 'START', gram FROM gseq WHERE rn = 1
+           UNION ALL SELECT DISTINCT s.capture_id, s.src_addr, 'START', 'END' FROM symbols s
+                     WHERE NOT EXISTS (SELECT 1 FROM grams g WHERE g.capture_id = s.capture_id AND g.src_addr = s.src_addr)),
+ccnt AS (SELECT capture_id, src_addr, f, t, count(*) AS n FROM ctrans GROUP BY ALL),
+cmodel AS (SELECT capture_id, src_addr, f, t, n / sum(n) OVER (PARTITION BY capture_id, src_addr, f) AS p FROM ccnt),
+srcs AS (SELECT DISTINCT capture_id, src_addr AS host FROM symbols),
+cseed AS (SELECT l.capture_id, min(l.host) AS seed FROM host_labels l JOIN srcs s ON s.capture_id = l.capture_id AND s.host = l.host
+          WHERE l.status = 'infected' GROUP BY l.capture_id),
+chosts AS (SELECT h.capture_id, h.host FROM (SELECT capture_id, host FROM srcs UNION SELECT capture_id, host FROM host_labels) h
+           JOIN cseed s ON s.capture_id = h.capture_id WHERE h.host <> s.seed),
+csm AS (SELECT m.capture_id, m.f, m.t, m.p FROM cmodel m JOIN cseed s ON s.capture_id = m.capture_id AND s.seed = m.src_addr),
+ccells AS (SELECT o.capture_id, o.host, s.p AS ps, h.p AS ph FROM chosts o JOIN csm s ON s.capture_id = o.capture_id
+           LEFT JOIN cmodel h ON h.capture_id = o.capture_id AND h.src_addr = o.host AND h.f = s.f AND h.t = s.t
+           WHERE o.host IN (SELECT host FROM srcs x WHERE x.capture_id = o.capture_id)
+           UNION ALL
+           SELECT o.capture_id, o.host, NULL, h.p FROM chosts o JOIN cmodel h ON h.capture_id = o.capture_id AND h.src_addr = o.host
+           WHERE NOT EXISTS (SELECT 1 FROM csm s WHERE s.capture_id = h.capture_id AND s.f = h.f AND s.t = h.t)),
+ctruth AS (SELECT capture_id, host, bool_or(status = 'infected') AS infected FROM host_labels GROUP BY ALL),
+cscores AS (SELECT o.capture_id, o.host, tol.tolerance,
+                   count(c.host) FILTER (WHERE abs(coalesce(c.ps, 0) - coalesce(c.ph, 0)) < tol.tolerance) AS score,
+                   coalesce(any_value(tr.infected), false) AS infected
+            FROM chosts o CROSS JOIN tols tol LEFT JOIN ccells c ON c.capture_id = o.capture_id AND c.host = o.host
+            LEFT JOIN ctruth tr ON tr.capture_id = o.capture_id AND tr.host = o.host
+            GROUP BY o.capture_id, o.host, tol.tolerance)"""
+
+_TOL_03 = "tols AS (SELECT CAST(0.3 AS DOUBLE) AS tolerance)"
+
+MARKOV_PROFILE_DETECTION_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_TOL_03}, {_CAPTURE_SCORES}
+SELECT capture_id, host, score, score >= 20 AS flagged, infected FROM cscores"""
+
+SCORE_SEPARATION_REPORT_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_TOL_03}, {_CAPTURE_SCORES}
+SELECT capture_id, min(score) FILTER (WHERE infected) AS min_infected, max(score) FILTER (WHERE infected) AS max_infected,
+       max(score) FILTER (WHERE NOT infected) AS max_benign,
+       count(*) FILTER (WHERE infected AND score >= 20) AS tp, count(*) FILTER (WHERE NOT infected AND score >= 20) AS fp,
+       count(*) FILTER (WHERE NOT infected AND score < 20) AS tn, count(*) FILTER (WHERE infected AND score < 20) AS fn
+FROM cscores GROUP BY capture_id"""
+
+PROFILE_THRESHOLD_SWEEP_SQL = f"""WITH {_CLEAN}, {_SYMBOLS},
+tols AS (SELECT CAST(x AS DOUBLE) AS tolerance FROM (VALUES (0.1), (0.2), (0.3), (0.4), (0.5)) v(x)), {_CAPTURE_SCORES},
+mins AS (SELECT CAST(m AS INTEGER) AS min_score FROM range(30, 50, 2) r(m)),
+c AS (SELECT capture_id, tolerance, min_score,
+             count(*) FILTER (WHERE infected AND score >= min_score) AS tp, count(*) FILTER (WHERE NOT infected AND score >= min_score) AS fp,
+             count(*) FILTER (WHERE NOT infected AND score < min_score) AS tn, count(*) FILTER (WHERE infected AND score < min_score) AS fn
+      FROM cscores CROSS JOIN mins GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY capture_id ORDER BY fn, fp, tolerance, min_score) AS INTEGER) AS rank FROM c"""
+
+FLOW_SCORE_ROC_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_TOL_03}, {_CAPTURE_SCORES},
+per AS (SELECT score, count(*) FILTER (WHERE infected) AS pos, count(*) FILTER (WHERE NOT infected) AS neg FROM cscores GROUP BY score),
+pts AS (SELECT score, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER () AS P, sum(neg) OVER () AS N
+        FROM per WINDOW w AS (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+r AS (SELECT score, tp, fp, CASE WHEN P > 0 THEN tp / P END AS tpr, CASE WHEN N > 0 THEN fp / N END AS fpr FROM pts),
+s AS (SELECT *, (fpr - coalesce(lag(fpr) OVER (ORDER BY score DESC), 0)) * (tpr + coalesce(lag(tpr) OVER (ORDER BY score DESC), 0)) / 2 AS seg FROM r)
+SELECT score AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, tpr, fpr, sum(seg) OVER () AS auc FROM s"""
+
+FINGERPRINT_HOST_MATCHES_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_HOST_GRAMS},
+inf AS (SELECT DISTINCT host FROM host_labels WHERE status = 'infected'),
+top AS (SELECT gram FROM host_grams WHERE src_addr IN (SELECT host FROM inf) GROUP BY gram ORDER BY count(*) DESC, gram LIMIT 5),
+matched AS (SELECT src_addr AS host, count(DISTINCT gram) AS m FROM host_grams WHERE gram IN (SELECT gram FROM top) GROUP BY 1),
+hosts AS (SELECT DISTINCT src_addr AS host FROM symbols UNION SELECT host FROM host_labels),
+status AS (SELECT host, bool_or(status = 'infected') AS inf FROM host_labels GROUP BY host)
+SELECT h.host, coalesce(m, 0) AS matched, coalesce(m, 0) > 0 AS flagged, coalesce(s.inf, false) AS infected
+FROM hosts h LEFT JOIN matched USING (host) LEFT JOIN status s USING (host)"""
