@@ -168,3 +168,16 @@ def repeated_host_holdout(spark: SparkSession, folder: str) -> DataFrame:
     averaged = with_metrics(result).agg(*[F.avg(c).alias(c) for c in ("accuracy", "precision", "recall", "f1")])
     averaged.write.mode("overwrite").parquet(new_output(spark, "repeated_host_holdout"))
     return result
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+STRATIFIED_HOST_SPLIT_SQL = """WITH clean AS (SELECT * FROM binetflows WHERE NOT contains(label, 'Background')),
+inf AS (SELECT DISTINCT host FROM host_labels WHERE status = 'infected'),
+h AS (SELECT DISTINCT src_addr AS host, src_addr IN (SELECT host FROM inf) AS infected,
+             CAST(('0x' || substr(md5('42:' || src_addr), 1, 8)) AS BIGINT) AS hh FROM clean),
+r AS (SELECT *, row_number() OVER (PARTITION BY infected ORDER BY hh, host) AS rn,
+             count(*) OVER (PARTITION BY infected) AS c FROM h)
+SELECT host, infected,
+       rn <= CASE WHEN c >= 2 THEN least(greatest(floor(0.2 * c + 0.5), 1), c - 1) ELSE floor(0.2 * c + 0.5) END AS test
+FROM r"""

@@ -67,3 +67,11 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each parsed NetFlow row assigned to test when md5(42, line_id) falls in the lowest quarter."""
     flows = parsed_netflow(spark, folder)
     return flows.select("line_id", (md5_unit(HOLDOUT_SEED, F.col("line_id")) < HOLDOUT_SHARE).alias("test"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+INGEST_BINETFLOWS_SQL = """SELECT flow_id, capture_id, start_time AS ts, dur AS duration, proto, src_addr, sport AS src_port,
+       dir AS direction, dst_addr, dport AS dst_port, state AS flags, stos AS tos, dtos AS dst_tos,
+       tot_pkts AS packets, tot_bytes AS bytes, src_bytes, label, contains(label, 'Background') AS is_background
+FROM binetflows"""

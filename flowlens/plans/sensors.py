@@ -428,3 +428,103 @@ def sensor_detection_metrics(spark: SparkSession, folder: str) -> DataFrame:
     counts = confusion_counts(rows, "attack", "alarm", ["detector", "network_id"])
     return with_metrics(counts).select("detector", "network_id", *[F.col(c).cast("long") for c in ("tp", "fp", "tn", "fn")],
                                        "accuracy", "precision", "recall", "f1")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Single-node statements of the sensor jobs over the stored tables (views named after the tables).
+
+_COLS = ", ".join(ts.SENSOR_COLUMNS)
+_TANKS = ", ".join(f"'{c}'" for c in ts.TANK_COLUMNS)
+_LONG = f"""wide AS (SELECT r.*, strptime(datetime, '%d/%m/%y %H') AS ts FROM sensor_readings r),
+lab AS (SELECT w.*, coalesce(att_flag = 1, false) OR EXISTS (
+            SELECT 1 FROM attack_windows a WHERE a.network_id = w.network_id AND a.source_file = w.source_file
+            AND w.ts BETWEEN a.start_time AND a.end_time) AS attack FROM wide w),
+long AS (SELECT reading_id, lower(sensor) AS sensor, network_id, source_file, ts, CAST(value AS DOUBLE) AS value, attack
+         FROM (UNPIVOT (SELECT reading_id, network_id, source_file, ts, attack, {_COLS} FROM lab)
+               ON {_COLS} INTO NAME sensor VALUE value))"""
+_TRAIN_LONG = f"""twide AS (SELECT reading_id, network_id, {_COLS} FROM sensor_readings WHERE source_file = 'train_clean.csv'),
+tlong AS (SELECT network_id, lower(col) AS col, CAST(v AS DOUBLE) AS v, reading_id
+          FROM twide UNPIVOT INCLUDE NULLS (v FOR col IN ({_COLS})))"""
+_ORDER = "ord AS (SELECT * FROM (VALUES " + ", ".join(f"('{c}', {i})" for i, c in enumerate(ts.SENSOR_COLUMNS)) + ") o(col, i))"
+_PAIRS = f"""{_TRAIN_LONG}, {_ORDER},
+pairs AS (SELECT a.network_id, a.col AS x, b.col AS y, count(*) AS rows, regr_sxx(b.v, a.v) AS sxx,
+                 regr_syy(b.v, a.v) AS syy, regr_sxy(b.v, a.v) AS sxy
+          FROM tlong a JOIN tlong b ON a.reading_id = b.reading_id AND a.col <> b.col
+          WHERE a.v IS NOT NULL AND b.v IS NOT NULL GROUP BY ALL),
+corr AS (SELECT network_id, x, y, CASE WHEN rows >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r, rows
+         FROM pairs)"""
+_SERIES = f"""{_LONG},
+ser AS (SELECT network_id, sensor, source_file, ts, arg_min(value, reading_id) AS value FROM long
+        WHERE sensor IN ({_TANKS}) GROUP BY ALL)"""
+
+INGEST_SENSOR_READINGS_SQL = f"""WITH {_LONG}
+SELECT reading_id, sensor, network_id, source_file, ts, value, attack FROM long"""
+
+SENSOR_DESCRIBE_SQL = f"""WITH {_LONG}
+SELECT network_id, source_file, sensor AS "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM long GROUP BY ALL"""
+
+CONSTANT_SENSOR_COLUMNS_SQL = f"""WITH {_TRAIN_LONG}
+SELECT network_id, col AS "column", min(v) AS value FROM tlong GROUP BY ALL HAVING min(v) IS NULL OR min(v) = max(v)"""
+
+SENSOR_CORRELATION_MATRIX_SQL = f"""WITH {_PAIRS},
+nets AS (SELECT DISTINCT network_id FROM sensor_readings WHERE source_file = 'train_clean.csv')
+SELECT n.network_id, a.col AS x, b.col AS y, c.r, coalesce(c.rows, 0) AS rows
+FROM nets n CROSS JOIN ord a CROSS JOIN ord b
+LEFT JOIN corr c ON c.network_id = n.network_id AND c.x = a.col AND c.y = b.col
+WHERE a.col <> b.col"""
+
+PRUNE_CORRELATED_SENSORS_SQL = f"""WITH {_PAIRS},
+nets AS (SELECT DISTINCT network_id FROM sensor_readings WHERE source_file = 'train_clean.csv')
+SELECT n.network_id, o.col AS "column", NOT EXISTS (
+    SELECT 1 FROM corr c JOIN ord e ON e.col = c.x
+    WHERE c.network_id = n.network_id AND c.y = o.col AND e.i < o.i AND abs(c.r) > 0.8) AS kept
+FROM nets n CROSS JOIN ord o"""
+
+_ZSCORES = f"""{_LONG},
+st AS (SELECT network_id, sensor, avg(value) AS m, stddev_pop(value) AS s FROM long
+       WHERE source_file = 'train_clean.csv' GROUP BY ALL),
+z AS (SELECT l.*, CASE WHEN st.s = 0 THEN 0.0 ELSE (l.value - st.m) / st.s END AS z
+      FROM long l LEFT JOIN st USING (network_id, sensor))"""
+
+SENSOR_ZSCORE_SQL = f"""WITH {_ZSCORES}
+SELECT reading_id, sensor, z FROM z"""
+
+_PAA = f"""{_ZSCORES},
+dz AS (SELECT network_id, sensor, source_file, ts, arg_min(z, reading_id) AS z FROM z GROUP BY ALL),
+ix AS (SELECT *, row_number() OVER (PARTITION BY network_id, sensor, source_file ORDER BY ts) - 1 AS idx,
+              count(*) OVER (PARTITION BY network_id, sensor, source_file) AS n FROM dz),
+sg AS (SELECT *, CAST(floor(idx * 100 / n) AS INTEGER) AS segment FROM ix),
+pa AS (SELECT *, avg(z) OVER (PARTITION BY network_id, sensor, source_file, segment) AS paa FROM sg)"""
+
+SENSOR_PAA_SQL = f"""WITH {_PAA}
+SELECT network_id, sensor, source_file, CAST(idx AS BIGINT) AS idx, segment, paa FROM pa"""
+
+SENSOR_SAX_SYMBOLS_SQL = f"""WITH {_PAA}
+SELECT network_id, sensor, source_file, CAST(idx AS BIGINT) AS idx,
+       CAST({" + ".join(f"CAST(paa >= {b!r} AS INTEGER)" for b in ts.normal_breakpoints(SAX_ALPHABET))} AS INTEGER) AS symbol
+FROM pa"""
+
+MOVING_AVERAGE_FORECAST_SQL = f"""WITH {_SERIES},
+o AS (SELECT network_id, sensor, value,
+             {", ".join(f"avg(value) OVER (PARTITION BY network_id, sensor ORDER BY ts ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) AS p{w}, count(value) OVER (PARTITION BY network_id, sensor ORDER BY ts ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) AS c{w}" for w in MA_WINDOWS)}
+      FROM ser),
+pts AS ({" UNION ALL ".join(f'SELECT network_id, sensor, {w} AS "window", value AS y, p{w} AS yhat FROM o WHERE c{w} = {w}' for w in MA_WINDOWS)})
+SELECT network_id, sensor, CAST("window" AS INTEGER) AS "window", count(*) AS points, avg((y - yhat) * (y - yhat)) AS mse,
+       avg(abs(y - yhat)) AS mae, avg(y - yhat) AS bias,
+       abs(avg(y - yhat)) * avg(CASE WHEN yhat <> 0 THEN 1.0 / yhat END) AS relative_bias
+FROM pts GROUP BY ALL"""
+
+SENSOR_AUTOCORRELATION_SQL = f"""WITH {_SERIES},
+tr AS (SELECT network_id, sensor, value, row_number() OVER (PARTITION BY network_id, sensor ORDER BY ts) - 1 AS t,
+              avg(value) OVER (PARTITION BY network_id, sensor) AS m, count(*) OVER (PARTITION BY network_id, sensor) AS n
+       FROM ser WHERE source_file = 'train_clean.csv'),
+lags AS (SELECT * FROM range(0, {ACF_LAGS + 1}) r(k)),
+prod AS (SELECT a.network_id, a.sensor, l.k, sum((a.value - a.m) * (b.value - b.m)) AS s, any_value(a.n) AS n
+         FROM tr a CROSS JOIN lags l JOIN tr b ON b.network_id = a.network_id AND b.sensor = a.sensor AND b.t = a.t - l.k
+         GROUP BY ALL),
+den AS (SELECT network_id, sensor, s AS s0 FROM prod WHERE k = 0)
+SELECT p.network_id, p.sensor, CAST(p.k AS INTEGER) AS lag, CASE WHEN d.s0 <> 0 THEN p.s / d.s0 END AS acf
+FROM prod p JOIN den d USING (network_id, sensor) WHERE p.k <= p.n - 1"""

@@ -142,3 +142,25 @@ def sketch_topk_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return (acc.join(missing, ["method", "size"], "left")
             .select("method", F.col("size").cast("int"), "accuracy",
                     F.coalesce("wrong_items", F.lit(0)).cast("long").alias("wrong_items")))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Single-node statements of the sampling jobs over the stored tables (views named after the tables).
+# The sampling key is the first 32 bits of md5('42:' || flow_id), the same value Spark computes.
+
+_POPULATION = """seed AS (SELECT min(host) AS seed FROM host_labels WHERE status = 'infected'),
+pop AS (SELECT f.flow_id, CASE WHEN f.src_addr = s.seed THEN f.dst_addr ELSE f.src_addr END AS peer,
+               CAST(('0x' || substr(md5('42:' || CAST(f.flow_id AS VARCHAR)), 1, 8)) AS BIGINT) AS h
+        FROM binetflows f, seed s WHERE f.src_addr = s.seed OR f.dst_addr = s.seed)"""
+
+RESERVOIR_FLOW_SAMPLE_SQL = f"""WITH {_POPULATION}
+SELECT flow_id, peer FROM pop ORDER BY h, flow_id LIMIT 1000"""
+
+SAMPLED_PEER_FREQUENCIES_SQL = f"""WITH {_POPULATION},
+ranked AS (SELECT *, row_number() OVER (ORDER BY h, flow_id) AS r FROM pop),
+sizes AS (SELECT * FROM (VALUES (100), (500), (1000), (5000)) v(size)),
+samp AS (SELECT s.size, p.peer FROM ranked p JOIN sizes s ON p.r <= s.size),
+drawn AS (SELECT size, count(*) AS d FROM samp GROUP BY size UNION ALL SELECT 0, count(*) FROM pop),
+cnt AS (SELECT size, peer, count(*) AS n FROM samp GROUP BY ALL UNION ALL SELECT 0, peer, count(*) FROM pop GROUP BY peer),
+rk AS (SELECT size, CAST(row_number() OVER (PARTITION BY size ORDER BY n DESC, peer) AS INTEGER) AS rank, peer, n FROM cnt)
+SELECT CAST(rk.size AS INTEGER) AS size, rank, peer, n, 100.0 * n / d AS pct FROM rk JOIN drawn USING (size) WHERE rank <= 10"""
