@@ -373,3 +373,104 @@ def pca_residuals(rows: DataFrame, prep: DataFrame, comps: DataFrame, cols: Sequ
         lambda acc, t: acc + t)
     return z.withColumn("residual", F.greatest(norm - proj, F.lit(0.0))).drop("x", "used", "mu", "sd", "z",
                                                                               "components")
+
+
+# ----------------------------------------------------------------------------- ARMA by Hannan-Rissanen
+
+def _ols(y: np.ndarray, x: np.ndarray):
+    """Least squares with a singularity guard: coefficients or None."""
+    xtx = x.T @ x
+    if x.shape[0] <= x.shape[1] or not np.all(np.isfinite(xtx)) or np.linalg.cond(xtx) > SINGULAR_COND:
+        return None
+    return np.linalg.solve(xtx, x.T @ y)
+
+
+def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
+    """Columns x_{t-1} .. x_{t-lags} for t = start .. n-1."""
+    n = len(x)
+    return np.column_stack([x[start - j:n - j] for j in range(1, lags + 1)]) if lags else np.zeros((n - start, 0))
+
+
+def arma_hannan_rissanen(x: np.ndarray, p: int, q: int):
+    """ARMA(p, q) with a constant by the Hannan-Rissanen two-step least squares.
+
+    A long autoregression gives residual estimates; x_t is then regressed on a constant, p lags of x
+    and q lags of those residuals. The fit's innovations come from the conditional recursion
+    e_t = x_t - c - sum phi_i x_{t-i} - sum theta_j e_{t-j} (pre-sample innovations 0); sigma2 is their
+    mean square over t >= max(p, q) and aic = m ln(sigma2) + 2 (p + q + 1) over those m points.
+    Returns ``(const, phi, theta, sigma2, aic, m)`` or None when the design is singular or too short.
+    """
+    x = np.asarray(x, dtype=float)
+    n = len(x)
+    if q == 0:
+        start = p
+        design = np.column_stack([np.ones(n - start), _lagged(x, p, start)])
+        coef = _ols(x[start:], design)
+        if coef is None:
+            return None
+        const, phi, theta = coef[0], coef[1:], np.zeros(0)
+    else:
+        long_order = min(max(2 * (p + q), 10), max(n // 4, 1))
+        ar = _ols(x[long_order:], np.column_stack([np.ones(n - long_order), _lagged(x, long_order, long_order)]))
+        if ar is None:
+            return None
+        resid = np.zeros(n)
+        resid[long_order:] = x[long_order:] - np.column_stack(
+            [np.ones(n - long_order), _lagged(x, long_order, long_order)]) @ ar
+        start = long_order + q
+        if n - start <= p + q + 1:
+            return None
+        design = np.column_stack([np.ones(n - start), _lagged(x, p, start), _lagged(resid, q, start)])
+        coef = _ols(x[start:], design)
+        if coef is None:
+            return None
+        const, phi, theta = coef[0], coef[1:1 + p], coef[1 + p:]
+    e = np.zeros(n)
+    for t in range(n):
+        pred = const
+        for i in range(1, p + 1):
+            if t - i >= 0:
+                pred += phi[i - 1] * x[t - i]
+        for j in range(1, q + 1):
+            if t - j >= 0:
+                pred += theta[j - 1] * e[t - j]
+        e[t] = x[t] - pred
+    used = e[max(p, q):]
+    m = len(used)
+    if m == 0:
+        return None
+    sigma2 = float(np.mean(used ** 2))
+    if not np.isfinite(sigma2) or sigma2 <= 0:
+        return None
+    aic = m * math.log(sigma2) + 2 * (p + q + 1)
+    return float(const), [float(v) for v in phi], [float(v) for v in theta], sigma2, float(aic), m
+
+
+def fit_arma(series: DataFrame, keys: Sequence[str], order: str, value: str, orders: Sequence[tuple[int, int]],
+             key_types: str) -> DataFrame:
+    """ARMA fits for each key and (p, q): ``keys + [p, q, term, lag, coef, sigma2, aic, points]``.
+
+    Terms are 'const' (lag 0), 'ar' and 'ma' with their lags. A series is one group (it must fit in a
+    worker); the job scales with the number of series. Orders whose fit fails give no rows.
+    """
+    keys = list(keys)
+    orders = [(int(p), int(q)) for p, q in orders]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order)
+        x = pdf[value].to_numpy(dtype=float)
+        head = [pdf[k].iloc[0] for k in keys]
+        out = []
+        for p, q in orders:
+            fit = arma_hannan_rissanen(x, p, q)
+            if fit is None:
+                continue
+            const, phi, theta, sigma2, aic, m = fit
+            terms = [("const", 0, const)] + [("ar", i + 1, c) for i, c in enumerate(phi)] + [
+                ("ma", j + 1, c) for j, c in enumerate(theta)]
+            for term, lag, c in terms:
+                out.append([*head, p, q, term, lag, c, sigma2, aic, m])
+        return pd.DataFrame(out, columns=[*keys, "p", "q", "term", "lag", "coef", "sigma2", "aic", "points"])
+
+    schema = f"{key_types}, p int, q int, term string, lag int, coef double, sigma2 double, aic double, points long"
+    return series.select(*keys, order, value).groupBy(*keys).applyInPandas(run, schema)

@@ -24,6 +24,8 @@ ship_module(__name__)
 SERIES = ["network_id", "sensor"]
 SERIES_TYPES = "network_id int, sensor string"
 AR_ORDERS = [1, 2, 3, 4]
+# ARMA (p, q) orders the project compares, in the order they are tried.
+ARMA_ORDERS = [(2, 3), (0, 0), (4, 2), (3, 0), (5, 6), (2, 5), (4, 5)]
 ALARM_SIGMAS = 2.0
 PCA_COMPONENTS = 15
 PCA_HIGH, PCA_LOW = 2.0, 0.5
@@ -277,6 +279,27 @@ def ar_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return ts.fit_ar(train, SERIES, "t", "value", AR_ORDERS, SERIES_TYPES)
 
 
+def arma_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """ARMA(p, q) coefficients with a constant (Hannan-Rissanen least squares) per training tank series."""
+    train, _ = _train_test_series(spark, folder)
+    return ts.fit_arma(train, SERIES, "t", "value", ARMA_ORDERS, SERIES_TYPES)
+
+
+def arma_order_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """AIC of each candidate ARMA order per series, its change from the previous order and from (0, 0),
+    and the best (lowest AIC, first on ties) order; orders whose fit fails are skipped."""
+    train, _ = _train_test_series(spark, folder)
+    fits = ts.fit_arma(train, SERIES, "t", "value", ARMA_ORDERS, SERIES_TYPES)
+    per = fits.groupBy(*SERIES, "p", "q").agg(F.first("aic").alias("aic"), F.first("sigma2").alias("sigma2"))
+    rank = spark.createDataFrame([(p, q, i) for i, (p, q) in enumerate(ARMA_ORDERS)], "p int, q int, tried int")
+    per = per.join(F.broadcast(rank), ["p", "q"])
+    w = Window.partitionBy(*SERIES).orderBy("tried")
+    zero = F.max(F.when((F.col("p") == 0) & (F.col("q") == 0), F.col("aic"))).over(Window.partitionBy(*SERIES))
+    best = F.row_number().over(Window.partitionBy(*SERIES).orderBy("aic", "tried")) == 1
+    return per.select(*SERIES, "p", "q", "aic", "sigma2", (F.col("aic") - F.lag("aic").over(w)).alias("delta_prev"),
+                      (F.col("aic") - zero).alias("delta_zero"), best.alias("best"))
+
+
 def _ar_detection(spark: SparkSession, folder: str):
     train, test = _train_test_series(spark, folder)
     coefs = ts.fit_ar(train, SERIES, "t", "value", [2], SERIES_TYPES).cache()
