@@ -86,10 +86,12 @@ def sequence_windows(df: DataFrame, keys: Sequence[str], order: str, value: str,
                       F.element_at("_orders", -1).alias("last_order"), "items")
 
 
-def sequence_positions(df: DataFrame, keys: Sequence[str], order: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def sequence_positions(df: DataFrame, keys: Sequence[str], order: str, block_size: int = DEFAULT_BLOCK,
+                       length: str | None = None) -> DataFrame:
     """Adds ``pos``, the 0-based position of each row in its key's sequence, without a per-key task.
 
-    Offsets come from per-block counts (a small table) joined back on ``(key, block)``.
+    Offsets come from per-block counts (a small table) joined back on ``(key, block)``. With
+    ``length``, also adds that column holding the number of rows of the key.
     """
     keys = list(keys)
     part = keys + ["_blk"]
@@ -98,8 +100,10 @@ def sequence_positions(df: DataFrame, keys: Sequence[str], order: str, block_siz
     ranked = base.withColumn("_rn", F.row_number().over(w) - 1)
     counts = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_cnt"))
     wk = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_blk")
+    extra = [F.sum("_cnt").over(Window.partitionBy(*keys) if keys else Window.partitionBy()).cast("long").alias(
+        length)] if length else []
     offsets = counts.select(*part, F.coalesce(
-        F.sum("_cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+        F.sum("_cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"), *extra)
     return (ranked.join(offsets, part, "inner")
             .withColumn("pos", (F.col("_off") + F.col("_rn")).cast("long"))
             .drop("_blk", "_rn", "_off"))

@@ -102,10 +102,11 @@ def dedupe_hours(longf: DataFrame) -> DataFrame:
         F.min_by("attack", "reading_id").alias("attack"))
 
 
-def with_positions(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Adds ``t`` (epoch seconds of ts) and ``idx``, the 0-based position in ts order within keys."""
+def with_positions(series: DataFrame, keys: Sequence[str], length: str | None = None) -> DataFrame:
+    """Adds ``t`` (epoch seconds of ts) and ``idx``, the 0-based position in ts order within keys,
+    and with ``length`` the series length under that name."""
     timed = series.withColumn("t", F.unix_seconds("ts"))
-    return sequence_positions(timed, list(keys), "t").withColumnRenamed("pos", "idx")
+    return sequence_positions(timed, list(keys), "t", length=length).withColumnRenamed("pos", "idx")
 
 
 # ----------------------------------------------------------------------------- standardisation

@@ -98,9 +98,11 @@ def markov_profile_detection(spark: SparkSession, folder: str) -> DataFrame:
     scores = capture_scores(spark, folder, [TOLERANCE])
     result = scores.select("capture_id", "host", "score", (F.col("score") >= MIN_SCORE).alias("flagged"),
                            "infected")
-    counts = confusion_counts(result, "infected", "flagged", ["capture_id"])
-    counts.write.mode("overwrite").parquet(new_output(spark, "markov_profile_confusion"))
-    return result
+    root = new_output(spark, "markov_profile_detection")
+    result.write.mode("overwrite").parquet(f"{root}/hosts")
+    stored = spark.read.parquet(f"{root}/hosts")
+    confusion_counts(stored, "infected", "flagged", ["capture_id"]).write.mode("overwrite").parquet(f"{root}/confusion")
+    return stored
 
 
 def score_separation_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,8 +161,7 @@ def _paa_rows(spark: SparkSession, folder: str) -> DataFrame:
     dedup = z.groupBy("network_id", "sensor", "source_file", "ts").agg(
         F.min_by("z", "reading_id").alias("z"))
     keys = ["network_id", "sensor", "source_file"]
-    pos = ts.with_lengths(ts.with_positions(dedup, keys), keys)
-    return ts.paa(pos, keys, "z", SAX_SEGMENTS)
+    return ts.paa(ts.with_positions(dedup, keys, length="n"), keys, "z", SAX_SEGMENTS)
 
 
 def sensor_paa(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,17 +188,19 @@ def sensor_sax_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Test 3-grams of SAX symbols that never occur in the same sensor's training series."""
     keys = ["network_id", "sensor", "source_file"]
     z = _sax_series(spark, folder).filter(F.col("z").isNotNull())
-    pos = ts.with_lengths(ts.with_positions(z, keys), keys)
-    sym = ts.paa(pos, keys, "z", SAX_SEGMENTS).withColumn("symbol", ts.sax_symbol("paa", SAX_ALPHABET))
-    grams = sequence_windows(sym, keys, "idx", "symbol", SAX_GRAM).select(
-        *keys, F.col("first_order").alias("idx"), join_items("items", "").alias("gram"))
+    pos = ts.with_positions(z, keys, length="n")
+    sym = ts.paa(pos, keys, "z", SAX_SEGMENTS).withColumn(
+        "_v", F.struct(ts.sax_symbol("paa", SAX_ALPHABET).alias("symbol"), "ts", "attack"))
+    # each window carries its first row's time and attack flag, so no join back to the rows is needed
+    grams = sequence_windows(sym, keys, "idx", "_v", SAX_GRAM).select(
+        *keys, F.col("first_order").alias("idx"), F.col("items")[0]["ts"].alias("ts"),
+        F.col("items")[0]["attack"].alias("attack"),
+        join_items(F.transform("items", lambda v: v["symbol"]), "").alias("gram"))
     train = grams.filter(F.col("source_file") == ts.TRAIN_FILE).select(*SERIES, "gram").distinct()
     test = grams.filter(F.col("source_file") == ts.TEST_FILE)
     known = train.withColumn("_known", F.lit(True))
     flagged = test.join(known, SERIES + ["gram"], "left").withColumn("alarm", F.col("_known").isNull())
-    firsts = sym.filter(F.col("source_file") == ts.TEST_FILE).select(*SERIES, "idx", "ts", "attack")
-    return flagged.join(firsts, SERIES + ["idx"]).select(
-        "network_id", "sensor", F.col("idx").cast("long"), "ts", "alarm", "attack")
+    return flagged.select("network_id", "sensor", F.col("idx").cast("long"), "ts", "alarm", "attack")
 
 
 def _search_series(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -320,8 +321,11 @@ def sensor_arma_detection(spark: SparkSession, folder: str) -> DataFrame:
     coefs, out, _ = _ar_detection(spark, folder)
     root = new_output(spark, "sensor_arma_detection")
     coefs.write.mode("overwrite").parquet(f"{root}/coefficients")
-    confusion_counts(out, "attack", "alarm", SERIES).write.mode("overwrite").parquet(f"{root}/confusion")
-    return out.select("network_id", "sensor", "ts", "residual", "alarm", "attack")
+    out.select("network_id", "sensor", "ts", "residual", "alarm", "attack").write.mode("overwrite").parquet(
+        f"{root}/alarms")
+    stored = spark.read.parquet(f"{root}/alarms")
+    confusion_counts(stored, "attack", "alarm", SERIES).write.mode("overwrite").parquet(f"{root}/confusion")
+    return stored
 
 
 def alarm_timeline(spark: SparkSession, folder: str) -> DataFrame:
