@@ -24,12 +24,18 @@ TOP = 10
 
 
 def seed_population(spark: SparkSession, folder: str) -> DataFrame:
-    """Every flow (background included) from or to the seed infected host, with its peer."""
+    """Every flow (background included) from or to the seed infected host, with its peer.
+
+    The seed is one address, fetched first so that the flow scan filters on a literal: Parquet
+    statistics then skip row groups that cannot hold it.
+    """
     labels = tables.host_labels(spark, folder)
-    seed = fl.seed_hosts(labels, per_capture=False).filter(F.col("seed").isNotNull())
+    seed = fl.seed_hosts(labels, per_capture=False).collect()[0]["seed"]
     flows = tables.flows(spark, folder).select("flow_id", "src_addr", "dst_addr")
-    touching = flows.join(F.broadcast(seed), (F.col("src_addr") == F.col("seed")) | (F.col("dst_addr") == F.col("seed")))
-    peer = F.when(F.col("src_addr") == F.col("seed"), F.col("dst_addr")).otherwise(F.col("src_addr"))
+    if seed is None:
+        return flows.limit(0).select("flow_id", F.col("src_addr").alias("peer"))
+    touching = flows.filter((F.col("src_addr") == F.lit(seed)) | (F.col("dst_addr") == F.lit(seed)))
+    peer = F.when(F.col("src_addr") == F.lit(seed), F.col("dst_addr")).otherwise(F.col("src_addr"))
     return touching.select("flow_id", peer.alias("peer"))
 
 
