@@ -42,24 +42,56 @@ def lookup(col: Column | str, mapping: dict, default=None) -> Column:
     return found if default is None else F.coalesce(found, F.lit(default))
 
 
+RANGES = 256
+MAX_RANGE_VALUES = 2_000_000
+
+
 def rank_cuts(df: DataFrame, col: str, bins: int) -> list:
     """Exact rank-based cut points: cut i (1..bins-1) is the value at 0-based sorted position
     ``min(ceil(i * N / bins), N - 1)``. Repeats are kept, so ties make equal cuts.
 
-    Computed from the value histogram: a partial aggregation, then a running sum over the distinct
-    values only (never a sort of the input rows).
+    Computed from the value histogram without sorting it in one task: approximate percentiles of the
+    distinct values split them into about 256 ranges, exact per-range counts locate the range that holds
+    each target position, and only those ranges' histogram rows are read to find the exact value.
     """
-    hist = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(col).isNotNull())
-    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_cum", F.sum("_n").over(w)).withColumn(
-        "_total", F.sum("_n").over(Window.partitionBy()))
-    aggs = []
-    for i in range(1, bins):
-        # position p is held by the smallest value whose running count exceeds p
-        pos = F.least(F.ceil(F.col("_total") * F.lit(i) / F.lit(bins)), F.col("_total") - 1)
-        aggs.append(F.min(F.when(F.col("_cum") > pos, F.col(col))).alias(f"cut{i}"))
-    row = cum.agg(*aggs).collect()[0]
-    return [row[f"cut{i}"] for i in range(1, bins)]
+    hist = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(col).isNotNull()).cache()
+    probs = [i / RANGES for i in range(1, RANGES)]
+    head = hist.agg(F.sum("_n").alias("_total"),
+                    F.percentile_approx(col, F.array(*[F.lit(p) for p in probs]), 10_000).alias("_b")).collect()[0]
+    total = head["_total"] or 0
+    if total == 0:
+        hist.unpersist()
+        return [None] * (bins - 1)
+    bounds = sorted(set(head["_b"]))
+    range_id = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(col)))
+    ranged = hist.withColumn("_r", range_id)
+    sizes = sorted((r["_r"], r["_c"]) for r in collect_small(
+        ranged.groupBy("_r").agg(F.sum("_n").alias("_c")), len(bounds) + 1, "range table"))
+    targets = [min(math.ceil(total * i / bins), total - 1) for i in range(1, bins)]
+    where = []
+    for pos in targets:
+        before = 0
+        for rid, c in sizes:
+            if pos < before + c:
+                where.append((rid, pos - before))
+                break
+            before += c
+    wanted = sorted({rid for rid, _ in where})
+    rows = collect_small(ranged.filter(F.col("_r").isin(wanted)).select("_r", col, "_n"), MAX_RANGE_VALUES,
+                         "histogram ranges")
+    hist.unpersist()
+    per_range: dict = {}
+    for r in rows:
+        per_range.setdefault(r["_r"], []).append((r[col], r["_n"]))
+    cuts = []
+    for rid, offset in where:
+        seen = 0
+        for value, n in sorted(per_range[rid]):
+            seen += n
+            if seen > offset:
+                cuts.append(value)
+                break
+    return cuts
 
 
 def bin_by_cuts(col: Column | str, cuts: list) -> Column:
