@@ -184,39 +184,47 @@ def merge_summaries(parts: pd.DataFrame, k: int, item: str) -> pd.DataFrame:
 
 
 def space_saving(seq: DataFrame, item: str, pos: str, ks: Sequence[int],
-                 shard_rows: int = DEFAULT_SHARD_ROWS, fanin: int = MERGE_FANIN) -> DataFrame:
-    """Space-Saving summaries of an ordered sequence for each counter budget k.
+                 shard_rows: int = DEFAULT_SHARD_ROWS, fanin: int = MERGE_FANIN,
+                 keys: Sequence[str] = (), key_types: str = "") -> DataFrame:
+    """Space-Saving summaries of an ordered sequence for each counter budget k (and each key).
 
-    ``pos`` is the 0-based position in the sequence. Returns ``(k, item, count, error)``.
+    ``pos`` orders the sequence (a 0-based position, or any increasing number such as a record id);
+    shards are its ranges of ``shard_rows``. Returns ``keys + [k, item, count, error, n]``, ``n`` being
+    the number of items summarised. ``key_types`` gives the DDL of the key columns.
     """
     ks = [int(k) for k in ks]
-    schema = f"k int, part long, {item} string, count long, error long, n long"
+    keys = list(keys)
+    key_ddl = f"{key_types}, " if keys else ""
+    schema = f"{key_ddl}k int, part long, {item} string, count long, error long, n long"
+    cols = [*keys, "k", "part", item, "count", "error", "n"]
 
     def run_shard(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(pos)
         values = pdf[item].tolist()
+        head = [pdf[c].iloc[0] for c in keys]
         out = []
         for k in ks:
             for x, c, e in space_saving_pass(values, k):
-                out.append((k, int(pdf["_shard"].iloc[0]), x, c, e, len(values)))
-        return pd.DataFrame(out, columns=["k", "part", item, "count", "error", "n"])
+                out.append((*head, k, int(pdf["_shard"].iloc[0]), x, c, e, len(values)))
+        return pd.DataFrame(out, columns=cols)
 
-    shards = seq.select(F.col(item).cast("string").alias(item), pos,
+    shards = seq.select(*keys, F.col(item).cast("string").alias(item), pos,
                         F.floor(F.col(pos) / F.lit(shard_rows)).cast("long").alias("_shard"))
-    summaries = shards.groupBy("_shard").applyInPandas(run_shard, schema)
-    last = shards.agg(F.max("_shard")).collect()[0][0]
-    span = 1 if last is None else last + 1
+    summaries = shards.groupBy(*keys, "_shard").applyInPandas(run_shard, schema)
+    lo, hi = shards.agg(F.min("_shard"), F.max("_shard")).collect()[0]
+    lo, hi = (0, 0) if lo is None else (lo, hi)
     level = summaries
     while True:
         level = level.withColumn("_grp", F.floor(F.col("part") / F.lit(fanin)).cast("long"))
 
         def run_merge(pdf: pd.DataFrame) -> pd.DataFrame:
             k = int(pdf["k"].iloc[0])
+            head = {c: pdf[c].iloc[0] for c in keys}
             merged = merge_summaries(pdf, k, item)
-            return merged.assign(k=k, part=int(pdf["_grp"].iloc[0]))[["k", "part", item, "count", "error", "n"]]
+            return merged.assign(**head, k=k, part=int(pdf["_grp"].iloc[0]))[cols]
 
-        level = level.groupBy("k", "_grp").applyInPandas(run_merge, schema)
-        span = (span + fanin - 1) // fanin
-        if span <= 1:
+        level = level.groupBy(*keys, "k", "_grp").applyInPandas(run_merge, schema)
+        lo, hi = lo // fanin, hi // fanin
+        if lo == hi:
             break
-    return level.select("k", item, "count", "error")
+    return level.select(*keys, "k", item, "count", "error", "n")

@@ -83,3 +83,20 @@ def test_reservoir_nested_and_exact_size(spark):
     small = {r.flow_id for r in sk.reservoir_sample(df, 100, "flow_id", 7).collect()}
     large = {r.flow_id for r in sk.reservoir_sample(df.repartition(13), 1000, "flow_id", 7).collect()}
     assert len(small) == 100 and len(large) == 1000 and small <= large
+
+
+def test_space_saving_per_key_with_offset_positions(spark):
+    rnd = random.Random(8)
+    rows = [(key, 6300 + i, f"x{min(int(rnd.expovariate(0.5)), 15)}") for key in ("a", "b") for i in range(900)]
+    df = spark.createDataFrame(rows, "key string, pos long, gram string")
+    got = sk.space_saving(df, "gram", "pos", [6], shard_rows=50, fanin=4, keys=["key"], key_types="key string").collect()
+    for key in ("a", "b"):
+        true = {}
+        for k_, _, g in rows:
+            if k_ == key:
+                true[g] = true.get(g, 0) + 1
+        mine = [r for r in got if r.key == key]
+        assert len(mine) <= 6 and len({r.gram for r in mine}) == len(mine)
+        assert sum(r["count"] for r in mine) == 900
+        for r in mine:
+            assert r["count"] - r.error <= true[r.gram] <= r["count"]
