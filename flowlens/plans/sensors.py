@@ -100,15 +100,16 @@ def constant_sensor_columns(spark: SparkSession, folder: str) -> DataFrame:
 def _pairwise_correlations(train: DataFrame) -> DataFrame:
     """Pearson r of every unordered pair of sensor columns per network over pairwise-complete rows.
 
-    Each row emits one entry per column pair (a narrow explode), aggregated with partial sums.
+    Each row's values are exploded once per column and again per later column (x is always the
+    earlier column), a narrow step with small expressions; the sums come from one partial aggregation.
     """
     cols = ts.SENSOR_COLUMNS
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    entries = F.explode(F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                                           F.col(a).cast("double").alias("vx"), F.col(b).cast("double").alias("vy"))
-                                  for a, b in pairs]))
-    flat = train.select("network_id", entries.alias("e")).select("network_id", "e.x", "e.y", "e.vx", "e.vy")
-    both = flat.filter(F.col("vx").isNotNull() & F.col("vy").isNotNull())
+    vals = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))
+                     for i, c in enumerate(cols)])
+    firsts = train.select("network_id", vals.alias("_vals")).select("network_id", "_vals", F.explode("_vals").alias("a"))
+    pairs = firsts.select("network_id", "a", F.explode(F.filter("_vals", lambda b: b["i"] > F.col("a")["i"])).alias("b"))
+    both = pairs.filter(F.col("a.v").isNotNull() & F.col("b.v").isNotNull()).select(
+        "network_id", F.col("a.c").alias("x"), F.col("b.c").alias("y"), F.col("a.v").alias("vx"), F.col("b.v").alias("vy"))
     agg = both.groupBy("network_id", "x", "y").agg(
         F.count(F.lit(1)).alias("rows"), F.regr_sxx("vy", "vx").alias("sxx"),
         F.regr_syy("vy", "vx").alias("syy"), F.regr_sxy("vy", "vx").alias("sxy"))

@@ -110,7 +110,7 @@ def _sketch_report(spark: SparkSession, folder: str) -> DataFrame:
     top = exact_top(counts).cache()
     exact_rows = top.select(F.lit("exact").alias("method"), F.lit(0).alias("size"), "rank", "gram",
                             F.col("n").alias("estimate"), F.col("n").alias("exact_count"))
-    ss = sk.space_saving(seq, "gram", "pos", SS_COUNTERS)
+    ss = sk.space_saving(seq, "gram", "pos", SS_COUNTERS).drop("n")
     w = Window.partitionBy("k").orderBy(F.col("count").desc(), F.col("gram"))
     ss_top = ss.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= TOP)
     ss_rows = (ss_top.join(counts, "gram", "left")
