@@ -312,7 +312,8 @@ def pca_fit(train: DataFrame, cols: Sequence[str], key: str, k: int, key_type: s
 
     Columns constant over the key's training rows are unused; rows with a null in a used column are
     dropped; used columns are standardised by the retained rows' mean and population std. The
-    covariance is one partial aggregation of products; the eigen-decomposition runs per key on that
+    covariance comes from per-partition sums of outer products (numpy in each task, so rows are
+    pre-aggregated before any shuffle), added per key; the eigen-decomposition runs per key on that
     d x d matrix. Returns ``(prep, components)``: ``prep`` is one row per key with arrays ``used``,
     ``mu`` and ``sd``; ``components`` holds per key the eigenvalues (all, descending) and the top-k
     eigenvectors, zero on unused columns.
@@ -329,23 +330,32 @@ def pca_fit(train: DataFrame, cols: Sequence[str], key: str, k: int, key_type: s
         F.array(*[F.avg(F.col("x")[i]) for i in range(d)]).alias("mu"),
         F.array(*[F.stddev_pop(F.col("x")[i]) for i in range(d)]).alias("sd"))
     prep = used.join(stats, key)
-    z = standardised_rows(valid.join(stats, key))
-    cov = z.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), *[
-        F.sum(F.col("z")[i] * F.col("z")[j]).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)])
+    z = standardised_rows(valid.join(stats, key)).select(key, "z")
+
+    def partial_moments(batches):
+        # per partition and key: rows and the d x d sum of outer products (pre-aggregation before the shuffle)
+        acc: dict = {}
+        for pdf in batches:
+            for k, grp in pdf.groupby(key, sort=False):
+                mat = np.vstack(grp["z"].to_numpy()).astype(float)
+                rows, xtx = acc.get(k, (0, np.zeros((d, d))))
+                acc[k] = (rows + len(mat), xtx + mat.T @ mat)
+        if acc:
+            yield pd.DataFrame({key: list(acc), "rows": [v[0] for v in acc.values()],
+                                "xtx": [v[1].ravel().tolist() for v in acc.values()]})
+
+    partial_schema = f"{key} {key_type}, rows long, xtx array<double>"
+    cov = z.mapInPandas(partial_moments, partial_schema)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, r in pdf.iterrows():
-            m = np.zeros((d, d))
-            for i in range(d):
-                for j in range(i, d):
-                    m[i, j] = m[j, i] = float(r[f"c{i}_{j}"] or 0.0)
-            m /= max(float(r["rows"]), 1.0)
-            vals, vecs = np.linalg.eigh(m)
-            order = np.argsort(vals)[::-1]
-            vals, vecs = vals[order], vecs[:, order]
-            out.append([r[key], [float(v) for v in vals], [[float(x) for x in vecs[:, c]] for c in range(min(k, d))]])
-        return pd.DataFrame(out, columns=[key, "eigenvalues", "components"])
+        rows = float(pdf["rows"].sum())
+        m = np.sum(np.vstack(pdf["xtx"].to_numpy()), axis=0).reshape(d, d) / max(rows, 1.0)
+        vals, vecs = np.linalg.eigh(m)
+        order = np.argsort(vals)[::-1]
+        vals, vecs = vals[order], vecs[:, order]
+        comps = [[float(x) for x in vecs[:, c]] for c in range(min(k, d))]
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "eigenvalues": [[float(v) for v in vals]],
+                             "components": [comps]})
 
     schema = f"{key} {key_type}, eigenvalues array<double>, components array<array<double>>"
     comps = cov.groupBy(key).applyInPandas(run, schema)
