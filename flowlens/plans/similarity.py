@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import similarity as sim
 from flowlens.operators.sequences import ngram_counts
-from flowlens.plans.flows import connection_grams, symbol_flows
+from flowlens.plans.flows import _CLEAN, _CONN_GRAMS, _SYMBOLS, connection_grams, symbol_flows
 
 CONN = ["conn_a", "conn_b"]
 MINHASH_SEED = 42
@@ -60,3 +60,57 @@ def connection_lsh_quality(spark: SparkSession, folder: str) -> DataFrame:
 def hyperplane_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """Five random-hyperplane bits of each connection's 3-gram count profile."""
     return sim.hyperplane_bits(count_profiles(spark, folder), CONN, "gram", "n", PLANES, PLANE_SEED)
+
+
+BAND_HASHES = 24
+ROWS_PER_BAND = 2
+
+
+def identical_profile_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each connection with the group of connections sharing its exact 3-gram set, and the group size.
+
+    The group is named by its smallest (conn_a, conn_b). Sets are compared exactly (the sorted set is
+    the key, with its hash in front for cheap partitioning). Group names and sizes are partial
+    aggregates joined back, so a very common set is split across tasks by the skew-aware join; no pair
+    of connections is listed.
+    """
+    profiles = presence_profiles(spark, folder)
+    sets = profiles.groupBy(*CONN).agg(F.array_sort(F.collect_set("gram")).alias("_set")).withColumn(
+        "_h", F.xxhash64("_set"))
+    groups = sets.groupBy("_h", "_set").agg(F.min(F.struct(*CONN)).alias("_first"),
+                                           F.count(F.lit(1)).cast("long").alias("group_size"))
+    return sets.join(groups, ["_h", "_set"]).select(
+        *CONN, F.col("_first.conn_a").alias("group_a"), F.col("_first.conn_b").alias("group_b"), "group_size")
+
+
+def minhash_band_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per connection and MinHash band (24 hashes, 2 rows per band): the band's values and how many
+    connections share that bucket. Candidate pairs of a band are the pairs inside its buckets; their
+    number per band is the sum of size (size - 1) / 2, so nothing quadratic is materialised."""
+    sigs = sim.minhash_signatures(presence_profiles(spark, folder), CONN, "gram", BAND_HASHES, MINHASH_SEED)
+    bands = (BAND_HASHES + ROWS_PER_BAND - 1) // ROWS_PER_BAND
+    chunks = F.array(*[F.struct(F.lit(b).alias("band"), F.slice("signature", b * ROWS_PER_BAND + 1, ROWS_PER_BAND)
+                                .alias("bucket")) for b in range(bands)])
+    rows = sigs.select(*CONN, F.explode(chunks).alias("c")).select(*CONN, F.col("c.band").cast("int").alias("band"),
+                                                                   F.col("c.bucket").alias("bucket"))
+    sizes = rows.groupBy("band", "bucket").agg(F.count(F.lit(1)).cast("long").alias("bucket_size"))
+    return rows.join(sizes, ["band", "bucket"])
+
+
+def hyperplane_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each connection's hyperplane bucket (its five bits) and the number of connections in it.
+
+    There are at most 2^5 buckets, so the bucket sizes are a broadcast table of known bound.
+    """
+    bits = hyperplane_signatures(spark, folder)
+    sizes = bits.groupBy("bits").agg(F.count(F.lit(1)).cast("long").alias("bucket_size"))
+    return bits.join(F.broadcast(sizes), "bits").select(*CONN, "bits", "bucket_size")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+IDENTICAL_PROFILE_GROUPS_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_CONN_GRAMS},
+sets AS (SELECT conn_a, conn_b, list_sort(list(DISTINCT gram)) AS s FROM conn_grams GROUP BY ALL)
+SELECT conn_a, conn_b, first_value(conn_a) OVER w AS group_a, first_value(conn_b) OVER w AS group_b,
+       count(*) OVER (PARTITION BY s) AS group_size
+FROM sets WINDOW w AS (PARTITION BY s ORDER BY conn_a, conn_b)"""
