@@ -163,3 +163,17 @@ def knee_point(costs: list[tuple[int, float]]) -> int:
         if d > best_d:
             best, best_d = k, d
     return best
+
+
+def letter_symbols(df: DataFrame, col: str, order: str | None = None, out: str = "letter") -> DataFrame:
+    """Map each distinct value to a letter: 'a' for the first, 'b' for the next, and so on.
+
+    Values are ranked by first appearance in ``order`` when given, else by sorted value. Past 26
+    values the symbol is the rank written as a number. The dictionary is one row per distinct value.
+    """
+    if order is None:
+        ranks = df.select(col).distinct().withColumn("_rank", F.row_number().over(Window.orderBy(col)) - 1)
+    else:
+        ranks = first_seen_codes(df, col, order).select(col, F.col("code").alias("_rank"))
+    letter = F.when(F.col("_rank") < 26, F.char(F.lit(97) + F.col("_rank"))).otherwise(F.col("_rank").cast("string"))
+    return df.join(F.broadcast(ranks.select(col, letter.alias(out))), col, "left")

@@ -125,3 +125,8 @@ def cohort_of_source(flows: DataFrame, labels: DataFrame) -> DataFrame:
               .when(F.col("listed_normal"), F.lit(NORMAL))
               .otherwise(F.lit("other")))
     return joined.withColumn("cohort", cohort).drop("infected", "listed_normal")
+
+
+def slice_rows(df: DataFrame, position: str, start: int, stop: int) -> DataFrame:
+    """Rows whose 0-based ``position`` lies in the half-open range [start, stop)."""
+    return df.filter((F.col(position) >= start) & (F.col(position) < stop))

@@ -163,3 +163,20 @@ def transition_model(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     total = F.sum("n").over(Window.partitionBy(*keys, "from_state"))
     return counts.withColumn("p", F.col("n") / total)
+
+
+def state_windows(df: DataFrame, keys: Sequence[str], order: str, value: str, size: int, trim: bool = False,
+                  sep: str = "", block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Concatenated sliding windows of ``size`` values used as Markov states: ``keys + [pos, state]``.
+
+    With ``trim`` the first ``size`` start positions and the last window are left out, the literal form
+    of an older windowing; by default every window is kept.
+    """
+    keys = list(keys)
+    wins = sequence_windows(df, keys, order, value, size, block_size)
+    states = wins.select(*keys, "pos", join_items("items", sep).alias("state"))
+    if not trim:
+        return states
+    last = states.groupBy(*keys).agg(F.max("pos").alias("_last"))
+    return (states.join(last, keys).filter((F.col("pos") >= size) & (F.col("pos") < F.col("_last")))
+            .drop("_last"))
