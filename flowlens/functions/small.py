@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_COLLECT_ROWS = 100_000
+LOCAL_ROWS = 10_000
 
 
 class TooLargeError(ValueError):
@@ -25,7 +26,15 @@ def is_small(df: DataFrame, max_rows: int) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint df when its row count is within max_rows, else leave it to a shuffle join."""
+    """Broadcast-hint df when its row count is within max_rows, else leave it to a shuffle join.
+
+    A table of at most ``LOCAL_ROWS`` rows is fetched once and broadcast from those rows, so the size
+    check and the join share one computation of it (fitted models, seeds and label lists are this
+    size). A larger table is counted up to the bound, then broadcast or left to a shuffle join.
+    """
+    rows = df.limit(LOCAL_ROWS + 1).collect()
+    if len(rows) <= LOCAL_ROWS:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
