@@ -75,3 +75,34 @@ INGEST_BINETFLOWS_SQL = """SELECT flow_id, capture_id, start_time AS ts, dur AS
        dir AS direction, dst_addr, dport AS dst_port, state AS flags, stos AS tos, dtos AS dst_tos,
        tot_pkts AS packets, tot_bytes AS bytes, src_bytes, label, contains(label, 'Background') AS is_background
 FROM binetflows"""
+
+_NETFLOW_PARSED = """a AS (SELECT line_id, file_name, line,
+             list_filter(string_split_regex(line, '\\t+'), lambda x: x <> '') AS tb,
+             list_filter(string_split_regex(trim(line), ' +'), lambda x: x <> '') AS sp FROM netflow_lines),
+b AS (SELECT *, CASE WHEN contains(line, chr(9)) THEN tb
+                     WHEN len(sp) >= 2 THEN list_concat([sp[1] || ' ' || sp[2]], sp[3:])
+                     ELSE sp END AS tok FROM a),
+c AS (SELECT line_id, file_name, line, len(tok) AS n,
+             try_strptime(tok[1], '%Y-%m-%d %H:%M:%S.%g') AS ts, TRY_CAST(tok[2] AS DOUBLE) AS duration,
+             tok[3] AS proto, tok[4] AS src, tok[6] AS dst, tok[7] AS flags, TRY_CAST(tok[8] AS INTEGER) AS tos,
+             TRY_CAST(tok[9] AS BIGINT) AS packets, TRY_CAST(tok[10] AS DOUBLE) AS bytes, tok[12] AS label FROM b),
+d AS (SELECT *,
+             CASE WHEN contains(src, ':') THEN regexp_extract(src, '^(.*):[^:]*$', 1) ELSE src END AS src_addr,
+             CASE WHEN NOT contains(src, ':') OR regexp_extract(src, ':([^:]*)$', 1) = '' THEN 0
+                  WHEN regexp_matches(regexp_extract(src, ':([^:]*)$', 1), '^[0-9]+$')
+                  THEN TRY_CAST(regexp_extract(src, ':([^:]*)$', 1) AS INTEGER) END AS src_port,
+             CASE WHEN contains(dst, ':') THEN regexp_extract(dst, '^(.*):[^:]*$', 1) ELSE dst END AS dst_addr,
+             CASE WHEN NOT contains(dst, ':') OR regexp_extract(dst, ':([^:]*)$', 1) = '' THEN 0
+                  WHEN regexp_matches(regexp_extract(dst, ':([^:]*)$', 1), '^[0-9]+$')
+                  THEN TRY_CAST(regexp_extract(dst, ':([^:]*)$', 1) AS INTEGER) END AS dst_port
+      FROM c),
+parsed AS (SELECT * FROM d WHERE NOT starts_with(line, 'Date') AND n >= 12 AND ts IS NOT NULL
+           AND duration IS NOT NULL AND tos IS NOT NULL AND packets IS NOT NULL AND bytes IS NOT NULL)"""
+
+INGEST_NETFLOW_TEXT_SQL = f"""WITH {_NETFLOW_PARSED}
+SELECT line_id, file_name, ts, duration, proto, src_addr, src_port, dst_addr, dst_port, flags, tos, packets, bytes, label
+FROM parsed"""
+
+HOLDOUT_SPLIT_SQL = f"""WITH {_NETFLOW_PARSED}
+SELECT line_id, CAST(('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 < 0.25 AS test
+FROM parsed"""
