@@ -556,3 +556,38 @@ prod AS (SELECT a.network_id, a.sensor, l.k, sum((a.value - a.m) * (b.value - b.
 den AS (SELECT network_id, sensor, s AS s0 FROM prod WHERE k = 0)
 SELECT p.network_id, p.sensor, CAST(p.k AS INTEGER) AS lag, CASE WHEN d.s0 <> 0 THEN p.s / d.s0 END AS acf
 FROM prod p JOIN den d USING (network_id, sensor) WHERE p.k <= p.n - 1"""
+
+_AR2 = f"""{_LONG},
+sa AS (SELECT network_id, sensor, source_file, ts, arg_min(value, reading_id) AS value,
+              arg_min(attack, reading_id) AS attack FROM long WHERE sensor IN ({_TANKS}) GROUP BY ALL),
+tr AS (SELECT network_id, sensor, value AS y, lag(value, 1) OVER w AS x1, lag(value, 2) OVER w AS x2 FROM sa
+       WHERE source_file = 'train_clean.csv' WINDOW w AS (PARTITION BY network_id, sensor ORDER BY ts)),
+m AS (SELECT network_id, sensor, count(*) AS n, sum(x1) AS s1, sum(x2) AS s2, sum(x1 * x1) AS s11,
+             sum(x1 * x2) AS s12, sum(x2 * x2) AS s22, sum(y) AS sy, sum(x1 * y) AS s1y, sum(x2 * y) AS s2y
+      FROM tr WHERE x2 IS NOT NULL GROUP BY ALL),
+det AS (SELECT *, n * (s11 * s22 - s12 * s12) - s1 * (s1 * s22 - s12 * s2) + s2 * (s1 * s12 - s11 * s2) AS d FROM m),
+coef AS (SELECT network_id, sensor,
+                (sy * (s11 * s22 - s12 * s12) - s1 * (s1y * s22 - s12 * s2y) + s2 * (s1y * s12 - s11 * s2y)) / d AS c,
+                (n * (s1y * s22 - s12 * s2y) - sy * (s1 * s22 - s12 * s2) + s2 * (s1 * s2y - s1y * s2)) / d AS a1,
+                (n * (s11 * s2y - s1y * s12) - s1 * (s1 * s2y - s1y * s2) + sy * (s1 * s12 - s11 * s2)) / d AS a2
+         FROM det WHERE n > 3),
+te AS (SELECT network_id, sensor, ts, value, attack, lag(value, 1) OVER w AS x1, lag(value, 2) OVER w AS x2 FROM sa
+       WHERE source_file = 'train_labelled.csv' WINDOW w AS (PARTITION BY network_id, sensor ORDER BY ts)),
+res AS (SELECT te.network_id, te.sensor, te.ts, te.attack, te.value - (c + a1 * te.x1 + a2 * te.x2) AS residual
+        FROM te JOIN coef USING (network_id, sensor) WHERE te.x2 IS NOT NULL),
+sd AS (SELECT network_id, sensor, stddev_pop(residual) AS s, avg(residual) AS mu FROM res GROUP BY ALL)"""
+
+SENSOR_ARMA_DETECTION_SQL = f"""WITH {_AR2}
+SELECT network_id, sensor, ts, residual, residual > 2 * s AS alarm, attack FROM res JOIN sd USING (network_id, sensor)"""
+
+ALARM_TIMELINE_SQL = f"""WITH {_AR2}
+SELECT t.network_id, t.sensor, t.ts, r.residual - sd.mu AS centred, t.attack, coalesce(r.residual > 2 * sd.s, false) AS alarm
+FROM te t JOIN (SELECT DISTINCT network_id, sensor FROM coef) f USING (network_id, sensor)
+LEFT JOIN res r ON r.network_id = t.network_id AND r.sensor = t.sensor AND r.ts = t.ts
+LEFT JOIN sd ON sd.network_id = t.network_id AND sd.sensor = t.sensor"""
+
+RESIDUAL_QQ_POINTS_SQL = f"""WITH {_AR2},
+zz AS (SELECT network_id, sensor, CASE WHEN s > 0 THEN (residual - mu) / s END AS z FROM res JOIN sd USING (network_id, sensor)),
+qs AS (SELECT network_id, sensor, quantile_cont(z, [{", ".join(repr(q) for q in QQ_POINTS)}]) AS vals FROM zz GROUP BY ALL),
+normals AS (SELECT i, CAST(q AS DOUBLE) AS q, CAST(normal AS DOUBLE) AS normal FROM (VALUES {", ".join(f"({i + 1}, {q!r}, {NormalDist().inv_cdf(q)!r})" for i, q in enumerate(QQ_POINTS))}) v(i, q, normal))
+SELECT network_id, sensor, q, vals[i] AS sample, normal FROM qs CROSS JOIN normals"""
