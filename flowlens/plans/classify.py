@@ -181,3 +181,6 @@ r AS (SELECT *, row_number() OVER (PARTITION BY infected ORDER BY hh, host) AS r
 SELECT host, infected,
        rn <= CASE WHEN c >= 2 THEN least(greatest(floor(0.2 * c + 0.5), 1), c - 1) ELSE floor(0.2 * c + 0.5) END AS test
 FROM r"""
+
+HASHED_CATEGORY_ENCODING_SQL = "WITH h AS (SELECT flow_id, state, CAST(('0x' || substr(md5('0:' || state), 1, 8)) AS BIGINT) AS hv FROM binetflows)\nSELECT flow_id, state, " + ", ".join(
+    f"CAST((hv // {10 ** d}) % 10 = {v} AS INTEGER) AS state_d{d}_{v}" for d in range(2) for v in range(10)) + " FROM h"

@@ -591,3 +591,24 @@ zz AS (SELECT network_id, sensor, CASE WHEN s > 0 THEN (residual - mu) / s END A
 qs AS (SELECT network_id, sensor, quantile_cont(z, [{", ".join(repr(q) for q in QQ_POINTS)}]) AS vals FROM zz GROUP BY ALL),
 normals AS (SELECT i, CAST(q AS DOUBLE) AS q, CAST(normal AS DOUBLE) AS normal FROM (VALUES {", ".join(f"({i + 1}, {q!r}, {NormalDist().inv_cdf(q)!r})" for i, q in enumerate(QQ_POINTS))}) v(i, q, normal))
 SELECT network_id, sensor, q, vals[i] AS sample, normal FROM qs CROSS JOIN normals"""
+
+SENSOR_SAX_DETECTION_SQL = f"""WITH {_LONG},
+sa AS (SELECT network_id, sensor, source_file, ts, arg_min(value, reading_id) AS value,
+              arg_min(attack, reading_id) AS attack FROM long
+       WHERE source_file IN ('train_clean.csv', 'train_labelled.csv') GROUP BY ALL),
+st AS (SELECT network_id, sensor, avg(value) AS m, stddev_pop(value) AS s FROM sa
+       WHERE source_file = 'train_clean.csv' GROUP BY ALL),
+z AS (SELECT sa.*, CASE WHEN st.s = 0 THEN 0.0 ELSE (sa.value - st.m) / st.s END AS z
+      FROM sa JOIN st USING (network_id, sensor)),
+ix AS (SELECT *, row_number() OVER (PARTITION BY network_id, sensor, source_file ORDER BY ts) - 1 AS idx,
+              count(*) OVER (PARTITION BY network_id, sensor, source_file) AS n FROM z),
+sg AS (SELECT *, floor(idx * 100 / n) AS segment FROM ix),
+pa AS (SELECT *, avg(z) OVER (PARTITION BY network_id, sensor, source_file, segment) AS paa FROM sg),
+sy AS (SELECT *, {" + ".join(f"CAST(paa >= {b!r} AS INTEGER)" for b in ts.normal_breakpoints(SAX_ALPHABET))} AS sym FROM pa),
+gr AS (SELECT network_id, sensor, source_file, idx, ts, attack,
+              sym || '' || lead(sym, 1) OVER w || '' || lead(sym, 2) OVER w AS gram
+       FROM sy WINDOW w AS (PARTITION BY network_id, sensor, source_file ORDER BY idx))
+SELECT t.network_id, t.sensor, CAST(t.idx AS BIGINT) AS idx, t.ts,
+       NOT EXISTS (SELECT 1 FROM gr r WHERE r.source_file = 'train_clean.csv' AND r.network_id = t.network_id
+                   AND r.sensor = t.sensor AND r.gram = t.gram) AS alarm, t.attack
+FROM gr t WHERE t.source_file = 'train_labelled.csv' AND t.gram IS NOT NULL"""
