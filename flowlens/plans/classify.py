@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,8 @@ def flow_classification(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("label") == "Botnet").alias("is_botnet"),
                         (md5_unit(HOLDOUT_SEED, F.col("line_id")) < HOLDOUT_SHARE).alias("_test"))
     feats += [_proto_col(p) for p in protos]
+    # the feature table is read by the weights, the fit, the scoring and the metrics: parse the text once
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     train = cl.with_label_index(cl.balanced_weights(data.filter(~F.col("_test")), "is_botnet"), "is_botnet")
     model = cl.forest(feats, "is_botnet", FLOW_TREES, HOLDOUT_SEED, weight="weight", max_depth=12).fit(train)
     root = new_output(spark, "flow_classification")
