@@ -293,3 +293,25 @@ hosts AS (SELECT DISTINCT src_addr AS host FROM symbols UNION SELECT host FROM h
 status AS (SELECT host, bool_or(status = 'infected') AS inf FROM host_labels GROUP BY host)
 SELECT h.host, coalesce(m, 0) AS matched, coalesce(m, 0) > 0 AS flagged, coalesce(s.inf, false) AS infected
 FROM hosts h LEFT JOIN matched USING (host) LEFT JOIN status s USING (host)"""
+
+PROTOCOL_MARKOV_SIMILARITY_SQL = f"""WITH {_CLEAN},
+hosts AS (SELECT DISTINCT src_addr AS host FROM clean UNION SELECT host FROM host_labels),
+ends AS (SELECT src_addr AS host, flow_id, proto FROM clean
+         UNION ALL SELECT dst_addr, flow_id, proto FROM clean WHERE src_addr <> dst_addr),
+e2 AS (SELECT * FROM ends WHERE host IN (SELECT host FROM hosts)),
+sq AS (SELECT host, proto, lead(proto) OVER (PARTITION BY host ORDER BY flow_id) AS nxt,
+              row_number() OVER (PARTITION BY host ORDER BY flow_id) AS rn FROM e2),
+tr AS (SELECT host, proto AS f, coalesce(nxt, 'END') AS t FROM sq UNION ALL SELECT host, 'START', proto FROM sq WHERE rn = 1),
+ct AS (SELECT host, f, t, count(*) AS n FROM tr GROUP BY ALL),
+model AS (SELECT host, f, t, n / sum(n) OVER (PARTITION BY host, f) AS p FROM ct),
+seed AS (SELECT min(host) AS seed FROM host_labels WHERE status = 'infected' AND host IN (SELECT src_addr FROM clean)),
+st AS (SELECT DISTINCT host, s FROM (SELECT host, f AS s FROM model UNION SELECT host, t FROM model)),
+shared AS (SELECT a.host, a.s FROM st a JOIN st b ON b.host = (SELECT seed FROM seed) AND a.s = b.s),
+grid AS (SELECT x.host, x.s AS f, y.s AS t FROM shared x JOIN shared y ON x.host = y.host),
+sc AS (SELECT g.host, count(DISTINCT g.f) AS shared_states,
+              count(*) FILTER (WHERE abs(coalesce(sm.p, 0) - coalesce(h.p, 0)) < 0.1) AS score
+       FROM grid g LEFT JOIN model sm ON sm.host = (SELECT seed FROM seed) AND sm.f = g.f AND sm.t = g.t
+       LEFT JOIN model h ON h.host = g.host AND h.f = g.f AND h.t = g.t GROUP BY g.host),
+others AS (SELECT host FROM hosts WHERE host <> (SELECT seed FROM seed))
+SELECT o.host, coalesce(sc.shared_states, 0) AS shared_states, coalesce(sc.score, 0) AS score
+FROM others o LEFT JOIN sc USING (host)"""

@@ -18,6 +18,7 @@ CASES = [
     (jobs.profile_threshold_sweep, jobs.PROFILE_THRESHOLD_SWEEP_SQL),
     (jobs.flow_score_roc, jobs.FLOW_SCORE_ROC_SQL),
     (jobs.fingerprint_host_matches, jobs.FINGERPRINT_HOST_MATCHES_SQL),
+    (jobs.protocol_markov_similarity, jobs.PROTOCOL_MARKOV_SIMILARITY_SQL),
 ]
 
 
