@@ -1,9 +1,9 @@
 """Where jobs write their tables and checkpoints.
 
 Jobs write under a shared folder named by the session: ``flowlens.output.dir`` when set, otherwise a
-``flowlens`` folder inside ``spark.checkpoint.dir``. On a cluster ``spark.checkpoint.dir`` must name a
-shared file system. Only a local-mode session without any setting gets a fresh scratch folder, which
-is then recorded in ``spark.checkpoint.dir`` for the rest of the session.
+``flowlens`` folder inside the checkpoint folder (``spark.checkpoint.dir`` or
+``SparkContext.setCheckpointDir``). On a cluster that folder must be on a shared file system, and a
+session without one is refused. Only a local session without any setting gets a scratch folder.
 """
 
 from __future__ import annotations
@@ -19,26 +19,25 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a scratch folder only for an unset local session."""
+    """The folder that the session was given for checkpoints.
+
+    Spark keeps the checkpoints of each session in a subfolder of its own; the folder above it is the
+    same in every session, so a restarted stream finds its state again.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running flowlens jobs")
-        path = tempfile.mkdtemp(prefix="flowlens-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if path:
+        return path
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flowlens-"))
+    return os.path.dirname(context.getCheckpointDir().rstrip("/"))
 
 
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by jobs."""
-    path = spark.conf.get(OUTPUT_CONF, None)
-    if path:
-        return path
-    return os.path.join(checkpoint_dir(spark), "flowlens")
+    return spark.conf.get(OUTPUT_CONF, None) or os.path.join(checkpoint_dir(spark), "flowlens")
 
 
 def new_output(spark: SparkSession, name: str) -> str:
@@ -46,7 +45,8 @@ def new_output(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name, uuid.uuid4().hex[:12])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df in the session's checkpoint folder (reliable checkpoint, survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df as a table written under the output folder: computed once, and safe when executors are lost."""
+    path = new_output(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
