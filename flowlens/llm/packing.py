@@ -14,62 +14,53 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.workers import ship_module
-from flowlens.llm.workers import WordCache, kept
+from flowlens.llm.workers import WordIds, kept, portions
 
 ship_module(__name__)
-ship_module("flowlens.llm.workers")
+
+PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 
 RUN_COLUMNS = "run_length int, run_from long, run_upto long, per_sequence int, first_sequence long, first_offset long"
 
 
-def _word_ids(path: str) -> WordCache:
-    """Token ids of white-space separated words, as packed little-endian unsigned 32-bit integers."""
-    import numpy as np
+def word_ids(path: str) -> WordIds:
+    """Token ids of words by the tokenizer stored at ``path``."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-
-    def compute(words: list[bytes]) -> Iterator[bytes]:
-        for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False):
-            yield np.array(e.ids, "<u4").tobytes()
-
-    return WordCache(compute)
+    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Token ids of each text, ended by ``end_id`` and cut into pieces of ``capacity`` tokens.
 
-    The tokenizer drops white space, so a text's ids are those of its words in a row. Returns doc_id,
-    piece (from 0), start (tokens of the document before the piece), length and ids (packed little-endian
-    unsigned 32-bit integers). A null text counts as empty: one piece that holds only ``end_id``.
-    Documents with a null or repeated id are cut like any other; other columns are left out.
+    The tokenizer must drop white space, so that a text's ids are those of its words in a row. Returns
+    doc_id, piece (from 0), start (tokens of the document before the piece), length and ids (packed
+    little-endian unsigned 32-bit integers). A null text counts as empty: one piece that holds only
+    ``end_id``. Documents with a null or repeated id are cut like any other; other columns are left out.
     """
-    import pandas as pd
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words_of = kept(f"packing:{tokenizer_file}", lambda: _word_ids(tokenizer_file))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = kept(f"packing:{tokenizer_file}", lambda: word_ids(tokenizer_file))
         end, width = end_id.to_bytes(4, "little"), 4 * capacity
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                texts = [t.encode().split() for t in part["text"]]
-                words_of.learn([w for words in texts for w in words])
-                rows = []
-                for doc, words in zip(part["doc_id"], texts):
-                    ids = b"".join(map(words_of.__getitem__, words)) + end
-                    rows += [(doc, k // width, k // 4, min(len(ids) - k, width) // 4, ids[k:k + width])
-                             for k in range(0, len(ids), width)]
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-                yield out.astype({"doc_id": "Int64"})
+        for part in portions(batches):
+            ids, ends = table.of(part.column("text"))
+            packed, at, rows = ids.astype("<u4").tobytes(), 0, []
+            for doc, upto in zip(part.column("doc_id").to_pylist(), (4 * ends).tolist()):
+                own, at = packed[at:upto] + end, upto
+                rows += [(doc, k // width, k // 4, min(len(own) - k, width) // 4, own[k:k + width])
+                         for k in range(0, len(own), width)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES)],
+                                             ["doc_id", "piece", "start", "length", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def plan_runs(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -1,39 +1,87 @@
-"""State that Python workers keep between tasks: tokenizers and the words they have already met."""
+"""What the Python workers share: state kept between tasks, and words looked up in whole Arrow batches."""
 
 from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from flowlens.functions.workers import ship_module
+
+ship_module(__name__)
+
 HOLDER = "flowlens_worker_state"
 
 
-def kept(key: str, make: Callable[[], Any]) -> Any:
-    """The object under ``key`` in this worker process, made on first use."""
+def kept(key: str, make: Callable[[], Any], version: str = "") -> Any:
+    """The object under ``key`` in this worker process, made on first use and again for another version."""
     holder = sys.modules.setdefault(HOLDER, types.ModuleType(HOLDER)).__dict__
-    if key not in holder:
-        holder[key] = make()
-    return holder[key]
+    if holder.get(key, (None,))[0] != version:
+        holder[key] = (version, make())
+    return holder[key][1]
 
 
-class WordCache(dict):
-    """What was computed for each word, for at most ``limit`` words; it starts afresh when full.
+def portions(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``size`` bytes of text each; a longer text is a slice of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(batch):
+            upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")))
+            yield batch.slice(at, upto - at)
+            at = upto
 
-    ``compute`` takes a list of words and returns their values in order. A word that was forgotten is
-    computed again, so the limit bounds memory and never changes a value.
+
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of the texts, the place among them of each word, and where each text's words end.
+
+    Words are what ASCII white space separates; a text that starts or ends with white space also has an
+    empty word there.
     """
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten().dictionary_encode()
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)).astype(np.int64)
+    return words.dictionary.to_pylist(), words.indices.to_numpy(zero_copy_only=False), ends
+
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 700_000):
-        super().__init__()
-        self.compute, self.limit = compute, limit
+class WordIds:
+    """Token ids of words, each encoded when it is first met and then kept, for at most ``limit`` words.
 
-    def learn(self, words: list) -> None:
-        """Make sure that every one of ``words`` is held until the next call."""
-        new = list({w for w in words if w not in self})
+    ``encode`` turns a list of words into a list of id lists. When the table is full it starts afresh; a
+    word is then encoded again, so the limit bounds memory and changes no result.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
+        self.encode, self.limit = encode, limit
+        self.clear()
+
+    def clear(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        new = [w for w in words if w not in self.rows]
+        if new and len(self.rows) + len(new) > self.limit:
+            self.clear()
+            new = words
         if new:
-            if len(self) + len(new) > self.limit:
-                self.clear()
-                new = list(set(words))
-            self.update(zip(new, self.compute(new)))
+            found = self.encode(new)
+            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self.ids = np.concatenate([self.ids, *(np.array(x, np.int32) for x in found if len(x))])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
+        words, places, ends = split_words(texts)
+        self.learn(words)
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))[places]
+        lengths = self.starts[rows + 1] - self.starts[rows]
+        upto = np.cumsum(lengths)
+        ids = self.ids[np.repeat(self.starts[rows] - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)]
+        return ids, np.concatenate(([0], upto))[ends]
