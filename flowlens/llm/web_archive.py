@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.storage import stored
 from flowlens.functions.workers import ship_module
 
 ship_module(__name__)
@@ -28,9 +29,9 @@ RECORD = ("type string, record_id string, concurrent_to string, uri string, date
           "refers_to long, payload_bytes long, payload_digest string, payload binary")
 
 
-def base32_sha1(payload: Column) -> Column:
-    """SHA-1 of a payload in upper-case base32: five hexadecimal digits make four of base32."""
-    digits = [F.lpad(F.conv(F.substring(F.sha1(payload), k, 5), 16, 32), 4, "0") for k in range(1, 41, 5)]
+def base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 digest in upper-case base32: five hexadecimal digits make four of base32."""
+    digits = [F.lpad(F.conv(F.substring(digest, k, 5), 16, 32), 4, "0") for k in range(1, 41, 5)]
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
@@ -43,8 +44,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "").alias("url"),
-                         payload.alias("payload"), base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    known = pages.where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest")
+                         payload.alias("payload"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+    known = stored(pages.where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest"),
+                   "page-digests")
     first = known.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("low")).where("low < refers_to")
     revisits = known.join(first, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
     captures = pages.join(revisits, ["page_id", "digest"], "left").withColumn("capture", F.uuid())
@@ -67,7 +69,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     records = F.array(
         record("request", name("a"), {**shared, "WARC-Concurrent-To": name("b"), "Content-Type": "application/http;msgtype=request"},
                F.concat(F.lit("GET "), F.col("url"), F.lit(" HTTP/1.1\r\nHost: "), host, F.lit(END))),
-        record("", name("b"), {**shared, "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
+        record("", name("b"), {**shared, "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("digest"))),
                                "Content-Type": "application/http;msgtype=response"}, answer),
         record("metadata", name("c"), {**shared, "WARC-Concurrent-To": name("b"), "Content-Type": "application/warc-fields"}, about))
     captures.select(F.explode(records)).write.option("lineSep", END).option("compression", "gzip").text(path)
