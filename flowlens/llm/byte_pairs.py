@@ -103,7 +103,7 @@ def splitter(pattern: str):
             chunk = " " + chunk if k else chunk
             own = known.get(chunk)
             if own is None:
-                if len(known) > 500_000:
+                if len(known) > 200_000:
                     known.clear()
                 own = known[chunk] = tuple(words.findall(chunk))
             found += own
@@ -115,7 +115,7 @@ def splitter(pattern: str):
 def common_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
     """The ``most`` most frequent words of up to 64 characters, of all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = kept(f"byte-pairs:{pattern}", lambda: splitter(pattern)), Counter()
+        split, counts = kept("words", lambda: splitter(pattern), f"byte-pairs:{pattern}"), Counter()
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
@@ -124,7 +124,7 @@ def common_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
         for part in portions(batches):
             for text in part.column("text").to_pylist():
                 counts.update(split(text))
-            if len(counts) > 500_000:
+            if len(counts) > 300_000:
                 yield out()
                 counts.clear()
         yield out()
@@ -151,7 +151,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN, most_common:
                                           np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy())))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = kept(f"byte-pairs:{pattern}", lambda: splitter(pattern))
+        split = kept("words", lambda: splitter(pattern), f"byte-pairs:{pattern}")
         words, flat, starts = known.value
         places = kept("byte-pairs:places", lambda: dict(zip(words, range(len(words)))), version)
         for part in portions(batches):

@@ -63,7 +63,7 @@ def token_ids(vocabulary_file: str) -> tuple[WordIds, np.ndarray]:
 
 def measure(texts: pa.Array, vocabulary_file: str) -> dict[str, list]:
     """The columns of MEASURES for non-null texts."""
-    table, single = kept(f"fertility:{vocabulary_file}", lambda: token_ids(vocabulary_file))
+    table, single = kept("words", lambda: token_ids(vocabulary_file), f"fertility:{vocabulary_file}")
     distinct, places, word_ends = split_words(texts)
     empty = distinct.index("") if "" in distinct else -1
     ids, ends = table.of(texts)

@@ -33,7 +33,7 @@ def word_pieces(vocabulary_file: str) -> tuple[WordIds, int]:
 
 def pairs(texts: pa.Array, vocabulary_file: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token of the texts: its id, the id before it (0 at a text's start) and their cell; each text's end."""
-    table, _ = kept(f"language-model:{vocabulary_file}", lambda: word_pieces(vocabulary_file))
+    table, _ = kept("words", lambda: word_pieces(vocabulary_file), f"language-model:{vocabulary_file}")
     ids, ends = table.of(texts)
     before = np.concatenate(([0], ids[:-1])).astype(np.int64)[:len(ids)]
     before[np.concatenate(([0], ends[:-1]))[np.diff(ends, prepend=0) > 0]] = 0
@@ -47,7 +47,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> dict[str, np.ndarray]
     The result has CELLS and twice the vocabulary's size of rows, whatever the size of ``docs``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = kept(f"language-model:{vocabulary_file}", lambda: word_pieces(vocabulary_file))[1]
+        size = kept("words", lambda: word_pieces(vocabulary_file), f"language-model:{vocabulary_file}")[1]
         counts = np.zeros((2, 2 * size + CELLS), np.int64)
         for part in portions(batches):
             ids, before, cells, ends = pairs(part.column("text"), vocabulary_file)

@@ -47,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     ``end_id``. Documents with a null or repeated id are cut like any other; other columns are left out.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = kept(f"packing:{tokenizer_file}", lambda: word_ids(tokenizer_file))
+        table = kept("words", lambda: word_ids(tokenizer_file), f"packing:{tokenizer_file}")
         end, width = end_id.to_bytes(4, "little"), 4 * capacity
         for part in portions(batches):
             ids, ends = table.of(part.column("text"))

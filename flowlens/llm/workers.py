@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -26,7 +27,7 @@ def kept(key: str, make: Callable[[], Any], version: str = "") -> Any:
     return holder[key][1]
 
 
-def portions(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``size`` bytes of text each; a longer text is a slice of its own."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False))
@@ -52,36 +53,48 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 class WordIds:
     """Token ids of words, each encoded when it is first met and then kept, for at most ``limit`` words.
 
-    ``encode`` turns a list of words into a list of id lists. When the table is full it starts afresh; a
-    word is then encoded again, so the limit bounds memory and changes no result.
+    ``encode`` turns a list of words into a list of id lists. A full table keeps only the words that were
+    met again since; one that was dropped is encoded again, so the limit bounds memory and changes no
+    result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
-        self.clear()
-
-    def clear(self) -> None:
         self.rows: dict[str, int] = {}
-        self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.ids, self.starts, self.met = np.empty(0, np.int32), np.zeros(1, np.int64), np.empty(0, np.int32)
+
+    def pick(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in ``rows``, one after the other, and where each word's ids end."""
+        lengths = self.starts[rows + 1] - self.starts[rows]
+        ends = np.cumsum(lengths)
+        return self.ids[np.repeat(self.starts[rows] - ends + lengths, lengths) + np.arange(lengths.sum())], ends
+
+    def shrink(self) -> None:
+        often = np.flatnonzero(self.met > 1)
+        often = often if 2 * len(often) < self.limit else often[:0]
+        words = list(self.rows)
+        self.ids, ends = self.pick(often)
+        self.starts, self.met = np.concatenate(([0], ends)), np.ones(len(often), np.int32)
+        self.rows = {words[k]: row for row, k in enumerate(often.tolist())}
 
     def learn(self, words: list[str]) -> None:
         new = [w for w in words if w not in self.rows]
         if new and len(self.rows) + len(new) > self.limit:
-            self.clear()
-            new = words
+            self.shrink()
+            new = [w for w in words if w not in self.rows]
         if new:
             found = self.encode(new)
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.int32) for x in found if len(x))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            self.met = np.concatenate([self.met, np.zeros(len(new), np.int32)])
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
         words, places, ends = split_words(texts)
         self.learn(words)
-        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))[places]
-        lengths = self.starts[rows + 1] - self.starts[rows]
-        upto = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[rows] - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)]
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        self.met[rows] += 1
+        ids, upto = self.pick(rows[places])
         return ids, np.concatenate(([0], upto))[ends]
