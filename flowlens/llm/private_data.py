@@ -23,6 +23,8 @@ RULES = {
 }
 #: A word, then a value of seven digits or more, possibly with a few leading letters and single separators.
 CANDIDATE = r"(?<!\S)\S++\s++[A-Za-z]{0,4}+[0-9](?:[ .()-]?[0-9]){6,40}+(?![0-9A-Za-z])"
+#: What every candidate holds.
+SEVEN_DIGITS = "[0-9](?:[ .()-]?[0-9]){6}"
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 KINDS = (*RULES, "learned")
 
@@ -80,7 +82,7 @@ def learned_spans(docs: DataFrame, rounds: int = 3, least_score: float = 0.8, le
     ``docs`` has text (not null) and spans, its rule spans. A context needs ``least_values`` distinct values
     and a score of ``least_score``.
     """
-    found = F.when(F.col("text").rlike("[0-9](?:[ .()-]?[0-9]){6}"), matches(F.col("text"), CANDIDATE))
+    found = F.when(F.col("text").rlike(SEVEN_DIGITS), matches(F.col("text"), CANDIDATE))
     value = F.regexp_replace("m.value", r"^\S++\s++", "")
     near = docs.select(text_key(F.col("text")).alias("text_key"), "spans", F.explode(found).alias("m")).select(
         "text_key", "spans", F.lower(F.regexp_extract("m.value", r"^\S++", 0)).alias("context"), value.alias("value"),
@@ -132,10 +134,14 @@ def redact(text: Column, spans: Column) -> Column:
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in column text replaced by its kind; all other columns stay.
 
-    n_chars, if there is one, is counted anew for changed texts. A null text stays null.
+    n_chars, if there is one, is counted anew for changed texts. A null text stays null. Only texts that
+    may hold a learned value are joined, and so moved, to look for it.
     """
+    numbered = F.coalesce(F.col("text").rlike(SEVEN_DIGITS), F.lit(False))
     learned = learned_spans(docs.where("text is not null").select("text", rule_spans(F.col("text")).alias("spans")))
-    found = docs.withColumn("_key", text_key(F.col("text"))).join(learned, F.col("_key") == F.col("text_key"), "left")
+    found = docs.where(numbered).withColumn("_key", text_key(F.col("text"))).join(
+        learned, F.col("_key") == F.col("text_key"), "left").select(*docs.columns, "learned")
+    found = found.union(docs.where(~numbered).select("*", F.lit(None).cast(SPAN).alias("learned")))
     spans = F.concat(rule_spans(F.col("text")), F.coalesce("learned", F.array().cast(SPAN)))
     clean = found.withColumn("_spans", spans).withColumn(
         "text", F.when(F.size("_spans") > 0, redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text")))
