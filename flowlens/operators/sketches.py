@@ -9,19 +9,18 @@ Scaling notes:
 * A Count-Min sketch is a plain aggregate: items are counted first (partial aggregation), then each
   distinct item adds its count to one cell per row. The sketch has at most width x depth rows, a
   bound known before it is built, so joining items to it is a broadcast.
-* Space-Saving is order-dependent. The ordered sequence is cut into fixed ranges of positions
-  ("shards"); each shard runs the classic algorithm in one Python task (at most ``shard_rows``
-  items), and shard summaries are merged in a tree of bounded fan-in. The merge keeps the
-  algorithm's guarantees: ``count - error <= true <= count``, every item above N/k is kept, and the
-  counts sum to N. With a single shard the result is exactly the sequential algorithm.
+* Space-Saving summaries are made from exact counts per range of positions ("shards"): each shard
+  keeps its k most frequent items, and what they leave over raises the lowest counters. Shard
+  summaries are merged in a tree of bounded fan-in. The guarantees of Space-Saving hold throughout:
+  ``count - error <= true <= count``, every item above N/k is kept, and the counts sum to N.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,36 +120,21 @@ def cms_shape_grid(counts: DataFrame, probes: DataFrame, item: str, widths: Sequ
 
 # ----------------------------------------------------------------------------- Space-Saving
 
-def space_saving_pass(items: Sequence, k: int) -> list[tuple]:
-    """The sequential Space-Saving algorithm over ``items`` with k counters.
+def fill_counters(counts: np.ndarray, total: int) -> np.ndarray:
+    """Raise the lowest of ``counts`` (falling) to a common level, so that all add up to ``total``.
 
-    A tracked item adds 1 to its counter. An untracked item takes a free counter, or else evicts the
-    counter with the lowest count (the one filled earliest on ties), taking its count + 1 with the
-    evicted count as its error. Returns ``[(item, count, error)]``.
+    The level bounds the count of everything that has no counter: what was left over is spread over the
+    lowest counters instead of being lost.
     """
-    counts: dict = {}
-    errors: dict = {}
-    filled: dict = {}
-    heap: list = []  # (count when pushed, fill time, item); entries may be stale
-    for t, x in enumerate(items):
-        if x in counts:
-            counts[x] += 1
-            continue
-        base = 0
-        if len(counts) >= k:
-            while True:
-                c, when, victim = heapq.heappop(heap)
-                if victim in counts and filled[victim] == when:
-                    if counts[victim] == c:
-                        base = c
-                        del counts[victim], errors[victim], filled[victim]
-                        break
-                    heapq.heappush(heap, (counts[victim], when, victim))
-        counts[x] = base + 1
-        errors[x] = base
-        filled[x] = t
-        heapq.heappush(heap, (counts[x], t, x))
-    return [(x, counts[x], errors[x]) for x in counts]
+    rising = counts[::-1].astype(np.int64)
+    before = np.concatenate(([0], np.cumsum(rising)))
+    needed = np.arange(1, len(rising) + 1) * rising - before[1:]
+    raised = int(np.searchsorted(needed, total - before[-1], side="right"))
+    if raised and total > before[-1]:
+        level, more = divmod(int(before[raised] + total - before[-1]), raised)
+        rising[:raised] = level
+        rising[raised - more:raised] += 1
+    return rising[::-1]
 
 
 def merge_summaries(parts: pd.DataFrame, k: int, item: str) -> pd.DataFrame:
@@ -198,19 +182,24 @@ def space_saving(seq: DataFrame, item: str, pos: str, ks: Sequence[int],
     schema = f"{key_ddl}k int, part long, {item} string, count long, error long, n long"
     cols = [*keys, "k", "part", item, "count", "error", "n"]
 
-    def run_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(pos)
-        values = pdf[item].tolist()
-        head = [pdf[c].iloc[0] for c in keys]
+    def run_shard(top: pd.DataFrame) -> pd.DataFrame:
+        top = top.sort_values("_rank").rename(columns={"_shard": "part", "_n": "n"})
         out = []
         for k in ks:
-            for x, c, e in space_saving_pass(values, k):
-                out.append((*head, k, int(pdf["_shard"].iloc[0]), x, c, e, len(values)))
-        return pd.DataFrame(out, columns=cols)
+            kept = top.head(k).copy()
+            true = kept["count"].to_numpy()
+            kept["count"] = fill_counters(true, int(kept["n"].iloc[0]))
+            out.append(kept.assign(error=kept["count"] - true, k=k))
+        return pd.concat(out)[cols]
 
     shards = seq.select(*keys, F.col(item).cast("string").alias(item), pos,
                         F.floor(F.col(pos) / F.lit(shard_rows)).cast("long").alias("_shard"))
-    summaries = shards.groupBy(*keys, "_shard").applyInPandas(run_shard, schema)
+    per_shard = Window.partitionBy(*keys, "_shard")
+    counted = shards.groupBy(*keys, "_shard", item).agg(F.count("*").alias("count"))
+    sizes = counted.groupBy(*keys, "_shard").agg(F.sum("count").alias("_n"))
+    top = counted.withColumn("_rank", F.row_number().over(per_shard.orderBy(F.desc("count"), item))).where(
+        F.col("_rank") <= max(ks))
+    summaries = top.join(sizes, [*keys, "_shard"]).groupBy(*keys, "_shard").applyInPandas(run_shard, schema)
     lo, hi = shards.agg(F.min("_shard"), F.max("_shard")).collect()[0]
     lo, hi = (0, 0) if lo is None else (lo, hi)
     level = summaries

@@ -255,8 +255,11 @@ def acf(series: DataFrame, keys: Sequence[str], order: str, value: str, lags: in
     Null for a constant series.
     """
     keys = list(keys)
-    stats = series.groupBy(*keys).agg(F.avg(value).alias("_m"), F.count(F.lit(1)).alias("_n"))
-    centred = series.join(broadcast_if_small(stats), keys).withColumn("_c", F.col(value) - F.col("_m"))
+    stats = series.groupBy(*keys).agg(F.avg(value).alias("_m"), F.count(F.lit(1)).alias("_n"),
+                                      (F.min(value) == F.max(value)).alias("_flat"))
+    # rounding of the mean must not leave a constant series with a variance
+    centred = series.join(broadcast_if_small(stats), keys).withColumn(
+        "_c", F.when(F.col("_flat"), F.lit(0.0)).otherwise(F.col(value) - F.col("_m")))
     wins = sequence_windows(centred, keys, order, "_c", lags + 1, min_len=1)
     sums = wins.groupBy(*keys).agg(*[
         F.sum(F.when(F.size("items") > k, F.get(F.col("items"), 0) * F.get(F.col("items"), k))).alias(f"s{k}")

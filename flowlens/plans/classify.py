@@ -37,8 +37,9 @@ def _protocols(df: DataFrame, col: str = "proto") -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def _proto_col(p: str) -> str:
-    return "proto_" + "".join(ch if ch.isalnum() else "_" for ch in p)
+def _proto_columns(protocols: list[str]) -> list[str]:
+    """A column name for each protocol, by its place: names may differ in case or punctuation only."""
+    return [f"proto_{k}" for k in range(len(protocols))]
 
 
 # ----------------------------------------------------------------------------- flows
@@ -52,10 +53,10 @@ def flow_classification(spark: SparkSession, folder: str) -> DataFrame:
     protos = _protocols(flows)
     feats = ["duration", "src_port", "dst_port", "tos", "packets", "bytes"]
     data = flows.select("line_id", *[F.col(c).cast("double").alias(c) for c in feats],
-                        *[(F.col("proto") == p).cast("double").alias(_proto_col(p)) for p in protos],
+                        *[(F.col("proto") == p).cast("double").alias(c) for p, c in zip(protos, _proto_columns(protos))],
                         (F.col("label") == "Botnet").alias("is_botnet"),
                         (md5_unit(HOLDOUT_SEED, F.col("line_id")) < HOLDOUT_SHARE).alias("_test"))
-    feats += [_proto_col(p) for p in protos]
+    feats += _proto_columns(protos)
     # the feature table is read by the weights, the fit, the scoring and the metrics: parse the text once
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     train = cl.with_label_index(cl.balanced_weights(data.filter(~F.col("_test")), "is_botnet"), "is_botnet")
@@ -99,12 +100,12 @@ def host_table(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     feats = (clean.groupBy("src_addr").agg(
         F.count(F.lit(1)).cast("double").alias("flows"), F.sum("tot_pkts").cast("double").alias("packets"),
         F.sum("tot_bytes").cast("double").alias("bytes"), F.sum("dur").alias("duration"),
-        *[F.count_if(F.col("proto") == p).cast("double").alias(_proto_col(p)) for p in protos]))
+        *[F.count_if(F.col("proto") == p).cast("double").alias(c) for p, c in zip(protos, _proto_columns(protos))]))
     infected = F.broadcast(fl.infected_hosts(tables.host_labels(spark, folder))
                            .select(F.col("host").alias("src_addr"), F.lit(True).alias("_inf")))
     table = feats.join(infected, "src_addr", "left").withColumnRenamed("src_addr", "host").withColumn(
         "infected", F.coalesce("_inf", F.lit(False))).drop("_inf")
-    names = ["flows", "packets", "bytes", "duration"] + [_proto_col(p) for p in protos]
+    names = ["flows", "packets", "bytes", "duration"] + _proto_columns(protos)
     return table, names
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from flowlens.operators import sketches as sk
@@ -39,9 +40,10 @@ def test_netflow_lines_golden(spark):
     assert rows[8].src_addr == rows[8].dst_addr == "10.0.0.5"
 
 
-def test_space_saving_golden():
-    # a, b, a, c, d with two counters keeps d with 3 and c with 2
-    assert sorted(sk.space_saving_pass(list("abacd"), 2)) == [("c", 2, 1), ("d", 3, 2)]
+def test_left_over_counts_raise_the_lowest_counters():
+    assert sk.fill_counters(np.array([5, 3, 1]), 9).tolist() == [5, 3, 1]
+    assert sk.fill_counters(np.array([5, 3, 1]), 12).tolist() == [5, 4, 3]
+    assert sk.fill_counters(np.array([5, 3, 1]), 19).tolist() == [7, 6, 6]
 
 
 def test_space_saving_merge_laws(spark):

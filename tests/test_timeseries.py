@@ -81,3 +81,9 @@ def test_sax_symbol_breakpoints(spark):
     df = spark.createDataFrame([(-1.0,), (-0.3,), (0.0,), (0.3,), (0.9,)], "v double")
     got = [r.s for r in df.select(ts.sax_symbol("v", 5).alias("s")).collect()]
     assert got == [0, 1, 2, 3, 4]
+
+
+def test_constant_series_has_no_autocorrelation(spark):
+    df = spark.createDataFrame([("s", k, 0.1) for k in range(97)], "key string, t int, v double")
+    rows = ts.acf(df, ["key"], "t", "v", 5).collect()
+    assert len(rows) == 6 and all(r["acf"] is None for r in rows)
