@@ -405,13 +405,14 @@ def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
     return np.column_stack([x[start - j:n - j] for j in range(1, lags + 1)]) if lags else np.zeros((n - start, 0))
 
 
-def arma_hannan_rissanen(x: np.ndarray, p: int, q: int):
+def arma_hannan_rissanen(x: np.ndarray, p: int, q: int, skip: int = 0):
     """ARMA(p, q) with a constant by the Hannan-Rissanen two-step least squares.
 
     A long autoregression gives residual estimates; x_t is then regressed on a constant, p lags of x
     and q lags of those residuals. The fit's innovations come from the conditional recursion
     e_t = x_t - c - sum phi_i x_{t-i} - sum theta_j e_{t-j} (pre-sample innovations 0); sigma2 is their
-    mean square over t >= max(p, q) and aic = m ln(sigma2) + 2 (p + q + 1) over those m points.
+    mean square over t >= max(p, q, skip) and aic = m ln(sigma2) + 2 (p + q + 1) over those m points.
+    Fits whose aic is compared need the same ``skip``, at least their largest p and q.
     Returns ``(const, phi, theta, sigma2, aic, m)`` or None when the design is singular or too short.
     """
     x = np.asarray(x, dtype=float)
@@ -449,7 +450,7 @@ def arma_hannan_rissanen(x: np.ndarray, p: int, q: int):
             if t - j >= 0:
                 pred += theta[j - 1] * e[t - j]
         e[t] = x[t] - pred
-    used = e[max(p, q):]
+    used = e[max(p, q, skip):]
     m = len(used)
     if m == 0:
         return None
@@ -469,6 +470,7 @@ def fit_arma(series: DataFrame, keys: Sequence[str], order: str, value: str, ord
     """
     keys = list(keys)
     orders = [(int(p), int(q)) for p, q in orders]
+    skip = max((max(o) for o in orders), default=0)  # all orders are judged over the same points
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order)
@@ -476,7 +478,7 @@ def fit_arma(series: DataFrame, keys: Sequence[str], order: str, value: str, ord
         head = [pdf[k].iloc[0] for k in keys]
         out = []
         for p, q in orders:
-            fit = arma_hannan_rissanen(x, p, q)
+            fit = arma_hannan_rissanen(x, p, q, skip)
             if fit is None:
                 continue
             const, phi, theta, sigma2, aic, m = fit

@@ -43,3 +43,10 @@ def test_balanced_weights(spark):
     df = _hosts(spark, 5, 15)
     w = {r.infected: r.weight for r in balanced_weights(df, "infected").select("infected", "weight").distinct().collect()}
     assert w == {True: 20 / 10, False: 20 / 30}
+
+
+def test_smote_takes_a_bounded_number_of_parents(spark):
+    rows = [(k, k < 8, [float(k)]) for k in range(60)]
+    df = spark.createDataFrame(rows, "row_id long, infected boolean, features array<double>")
+    out = smote(df, "row_id", "features", "infected", 1, most_parents=3).where("synthetic").collect()
+    assert len(out) == 18 and all(0 <= r["features"][0] <= 7 for r in out)

@@ -87,3 +87,10 @@ def test_constant_series_has_no_autocorrelation(spark):
     df = spark.createDataFrame([("s", k, 0.1) for k in range(97)], "key string, t int, v double")
     rows = ts.acf(df, ["key"], "t", "v", 5).collect()
     assert len(rows) == 6 and all(r["acf"] is None for r in rows)
+
+
+def test_arma_orders_are_compared_over_the_same_points(spark):
+    noise = np.random.default_rng(5).normal(size=300)
+    df = spark.createDataFrame([("s", k, float(v)) for k, v in enumerate(noise)], "key string, t int, v double")
+    fits = ts.fit_arma(df, ["key"], "t", "v", [(0, 0), (1, 0), (3, 2)], "key string").select("p", "points").distinct().collect()
+    assert {r["p"]: r["points"] for r in fits} == {0: 297, 1: 297, 3: 297}
