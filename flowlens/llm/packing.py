@@ -10,10 +10,14 @@ length; ranks are counted in hashed shares of a length, as one length may hold a
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,13 +33,48 @@ RUN_COLUMNS = "run_length int, run_from long, run_upto long, per_sequence int, f
 
 
 def word_ids(path: str) -> WordIds:
-    """Token ids of words by the tokenizer stored at ``path``."""
-    from tokenizers import Tokenizer
+    """Token ids of words by the byte-pair tokenizer stored at ``path``, whose tokens mark the end of a part.
+
+    The tokenizer lower-cases a word and splits it into parts. Most words are Latin: for them both are done
+    here, and only parts not met before go to its model, many in one call. Other words go to it as they are.
+    """
+    import regex
+    from tokenizers import Tokenizer, pre_tokenizers
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    whole, model = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    whole.encode_special_tokens = model.encode_special_tokens = True
+    settings = json.loads(whole.to_str())
+    parts_of = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+    model.normalizer = None
+    model.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    suffix = settings["model"]["end_of_word_suffix"]
+    is_last = np.zeros(whole.get_vocab_size(), bool)
+    is_last[[i for token, i in whole.get_vocab().items() if token.endswith(suffix)]] = True
+    is_latin = re.compile("[!-~\u00a1-\u024f]+").fullmatch
+    known: dict[str, list[int]] = {}
+
+    def parts(word: str) -> list[str] | None:
+        if not is_latin(word):
+            return None
+        word = word.lower()
+        return [word] if word.isalpha() else parts_of(word)
+
+    def encode(words: list[str]) -> list[list[int]]:
+        split = list(map(parts, words))
+        if len(known) > 500_000:
+            known.clear()
+        new = [p for p in dict.fromkeys(chain.from_iterable(filter(None, split))) if p not in known]
+        lines = [" ".join(new[k:k + 500]) for k in range(0, len(new), 500)]
+        ids = list(chain.from_iterable(e.ids for e in model.encode_batch_fast(lines, add_special_tokens=False)))
+        ends = (np.flatnonzero(is_last[ids]) + 1).tolist() if ids else []
+        known.update(zip(new, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        rest = iter(whole.encode_batch_fast([w for w, s in zip(words, split) if s is None], add_special_tokens=False))
+        return [next(rest).ids if s is None else known[s[0]] if len(s) == 1 else [i for p in s for i in known[p]]
+                for s in split]
+
+    return WordIds(encode)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

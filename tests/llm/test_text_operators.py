@@ -79,6 +79,18 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert placed["sequence_id"].nunique() <= 1.01 * lengths.sum() / 100 + 1
 
 
+def test_word_ids_equal_those_of_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = f"{VOCABULARIES}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    letters = [chr(k) for k in range(0x21, 0x3D0)]
+    words = ["", "Don't,", "x\u00a0y", "e\u0301", "12ab!!", "<|endoftext|>", "東京", *letters, *[f"a{c}'S" for c in letters]]
+    encode = packing.word_ids(path).encode
+    assert encode(words) == encode(words) == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_byte_pairs_agree_with_the_public_library(docs):
     import tiktoken
 
