@@ -2,8 +2,8 @@
 
 A text is split into words by the vocabulary's pattern, and each word is encoded by itself: its bytes are
 the first pieces, and the adjacent pair of lowest rank is merged until no pair has a rank. The fold keeps
-the rank of every adjacent pair, so a merge looks up only the two pairs that it changes. Ranks are a
-constant array of small maps, found by the hash of a piece.
+the rank of every adjacent pair, so a merge looks up only the two pairs that it changes. A piece is held
+as its id, which is its rank, and a constant table gives the rank of two joined pieces by their ids.
 
 Words that recur in the corpus are folded once, and their ids are sent to the tasks that put texts
 together; a word that is not among them is folded where it stands. Both ways use the same fold.
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.workers import ship_module
@@ -29,8 +29,9 @@ ship_module(__name__)
 
 #: The pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BUCKETS = 1 << 16
-NO_RANK = 1 << 30
+#: Cells of the rank table, and a number above every rank.
+CELLS = 1 << 17
+NO_RANK = 1 << 20
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -39,14 +40,24 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
-    """The ranks as a constant: an array of maps from hexadecimal pieces to ranks, by hash of the piece."""
-    from xxhash import xxh64_intdigest
+def pair_key(left, right):
+    """A number for two adjacent pieces that is above every rank."""
+    return (left + 1) * NO_RANK + right
 
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
+
+def rank_table(ranks: dict[bytes, int]) -> Column:
+    """The ranks as a constant: ``bytes``, those of single bytes, and ``pairs``, those of two joined pieces.
+
+    A cell of ``pairs`` lists the keys of the pairs that are hashed to it, each followed by the pair's rank.
+    """
+    cells: list[list[int]] = [[] for _ in range(CELLS)]
     for piece, rank in ranks.items():
-        buckets[xxh64_intdigest(piece.hex(), 42) % BUCKETS][piece.hex()] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
+        for k in range(1, len(piece)):
+            left, right = ranks.get(piece[:k]), ranks.get(piece[k:])
+            if left is not None and right is not None:
+                cells[(left * 31337 + right) % CELLS] += [pair_key(left, right), rank]
+    table = {"bytes": [ranks[bytes([k])] for k in range(256)], "pairs": cells}
+    return F.from_json(F.lit(json.dumps(table, separators=(",", ":"))), "bytes array<bigint>, pairs array<array<bigint>>")
 
 
 def bound(value: Column, use) -> Column:
@@ -56,33 +67,34 @@ def bound(value: Column, use) -> Column:
 
 def fold_merges(word: Column, table: Column) -> Column:
     """The ids of a word, by merging its bytes; ``table`` is a column of rank_table."""
-    none = F.array().cast("array<int>")
+    none = F.array().cast("array<bigint>")
 
-    def rank(piece: Column) -> Column:
-        bucket = F.get(table, F.xxhash64(piece).bitwiseAND(BUCKETS - 1).cast("int"))
-        return F.coalesce(F.try_element_at(bucket, piece), F.lit(NO_RANK))
+    def rank(left: Column, right: Column) -> Column:
+        """The rank of two joined pieces; null or at least NO_RANK if they have none."""
+        cell = F.get(table["pairs"], ((left * 31337 + right) % CELLS).cast("int"))
+        return F.get(cell, F.array_position(cell, pair_key(left, right)).cast("int"))
 
     def merge(state: Column, _: Column) -> Column:
-        pieces, pairs = state["pieces"], state["pairs"]
+        ids, pairs = state["ids"], state["pairs"]
 
         def at(k: Column) -> Column:
-            left, right = F.get(pieces, k - 1), F.get(pieces, k)
-            return bound(F.concat(left, right), lambda new: F.struct(
-                F.concat(F.slice(pieces, F.lit(1), k - 1), F.array(new), F.slice(pieces, k + 2, F.size(pieces))).alias("pieces"),
+            new = F.get(pairs, k - 1)
+            return F.struct(
+                F.concat(F.slice(ids, F.lit(1), k - 1), F.array(new), F.slice(ids, k + 2, F.size(ids))).alias("ids"),
                 F.concat(F.slice(pairs, F.lit(1), F.greatest(k - 2, F.lit(0))),
-                         F.when(k > 1, F.array(rank(F.concat(F.get(pieces, k - 2), new)))).otherwise(none),
-                         F.when(k + 1 < F.size(pieces), F.array(rank(F.concat(new, F.get(pieces, k + 1))))).otherwise(none),
-                         F.slice(pairs, k + 2, F.size(pairs))).alias("pairs")))
+                         F.when(k > 1, F.array(rank(F.get(ids, k - 2), new))).otherwise(none),
+                         F.when(k + 1 < F.size(ids), F.array(rank(new, F.get(ids, k + 1)))).otherwise(none),
+                         F.slice(pairs, k + 2, F.size(pairs))).alias("pairs"))
 
-        lowest = F.coalesce(F.array_min(pairs), F.lit(NO_RANK))
-        return F.when(lowest == NO_RANK, state).otherwise(bound(F.array_position(pairs, lowest).cast("int"), at))
+        lowest = F.array_min(pairs)
+        return F.when(lowest < NO_RANK, bound(F.array_position(pairs, lowest).cast("int"), at)).otherwise(state)
 
     size = F.octet_length(word)
-    pieces = bound(F.lower(F.hex(word.cast("binary"))), lambda digits: F.transform(
-        F.sequence(F.lit(1), size), lambda k: F.substring(digits, k * 2 - 1, F.lit(2))))
-    start = bound(pieces, lambda p: F.struct(p.alias("pieces"), F.when(F.size(p) < 2, none).otherwise(F.transform(
-        F.sequence(F.lit(1), F.size(p) - 1), lambda k: rank(F.concat(F.get(p, k - 1), F.get(p, k))))).alias("pairs")))
-    return F.aggregate(F.sequence(F.lit(1), size), start, merge, lambda s: F.transform(s["pieces"], rank))
+    ids = bound(F.decode(word.cast("binary"), "ISO-8859-1"), lambda letters: F.transform(
+        F.sequence(F.lit(1), size), lambda k: F.get(table["bytes"], F.ascii(F.substring(letters, k, F.lit(1))))))
+    start = bound(ids, lambda i: F.struct(i.alias("ids"), F.when(F.size(i) < 2, none).otherwise(F.transform(
+        F.sequence(F.lit(1), F.size(i) - 1), lambda k: rank(F.get(i, k - 1), F.get(i, k)))).alias("pairs")))
+    return F.aggregate(F.sequence(F.lit(1), size), start, merge, lambda s: s["ids"].cast("array<int>"))
 
 
 def splitter(pattern: str):
@@ -142,7 +154,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN, most_common:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    table = rank_table(spark, read_ranks(rank_file))
+    table = rank_table(read_ranks(rank_file))
     folded = common_words(texts, pattern, most_common).repartition(spark.sparkContext.defaultParallelism).select(
         "word", bound(table, lambda t: fold_merges(F.col("word"), t)).alias("ids")).toArrow()
     ids = folded["ids"].combine_chunks()
