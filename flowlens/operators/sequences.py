@@ -128,33 +128,29 @@ def ngram_counts(grams: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def transition_counts(df: DataFrame, keys: Sequence[str], order: str, value: str, state_len: int,
-                      block_size: int = DEFAULT_BLOCK, sep: str = ",", lengths: DataFrame | None = None) -> DataFrame:
+                      block_size: int = DEFAULT_BLOCK, sep: str = ",") -> DataFrame:
     """Transition counts between consecutive states, with START and END, per key.
 
     States are windows of ``state_len`` consecutive values (``state_len`` = 1 uses the values
     themselves). The transitions are START -> first state, each state -> the next, last state -> END;
     a key with rows but no complete state has START -> END. Returns ``keys + [from_state, to_state, n]``.
-    ``lengths`` optionally supplies ``keys + [_len]`` (rows per key) when the caller already has it.
+
+    All of them come from one pass over the windows: a full window holds a state and the next one, a
+    window one value shorter is the last state, and a sequence's first window tells how it starts.
     """
     keys = list(keys)
     if not keys:
         raise ValueError("transition models need at least one key column")
-    pairs = sequence_windows(df, keys, order, value, state_len + 1, block_size)
-    from_s = join_items(F.slice("items", 1, state_len), sep)
-    to_s = join_items(F.slice("items", 2, state_len), sep)
-    inner = pairs.select(*keys, from_s.alias("from_state"), to_s.alias("to_state"))
-    states = sequence_windows(df, keys, order, value, state_len, block_size)
-    ends = states.groupBy(*keys).agg(
-        F.min_by(join_items("items", sep), "pos").alias("_first"),
-        F.max_by(join_items("items", sep), "pos").alias("_last"))
-    if lengths is None:
-        lengths = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_len"))
-    bounds = lengths.select(*keys).join(ends, keys, "left")
-    start = bounds.select(*keys, F.lit(START).alias("from_state"),
-                          F.coalesce(F.col("_first"), F.lit(END)).alias("to_state"))
-    end = bounds.filter(F.col("_last").isNotNull()).select(
-        *keys, F.col("_last").alias("from_state"), F.lit(END).alias("to_state"))
-    return (inner.unionByName(start).unionByName(end)
+    windows = sequence_windows(df, keys, order, value, state_len + 1, block_size, min_len=1)
+    size = F.size("items")
+    state = F.when(size >= state_len, join_items(F.slice("items", 1, state_len), sep)).otherwise(F.lit(END))
+    following = F.when(size > state_len, join_items(F.slice("items", 2, state_len), sep)).otherwise(F.lit(END))
+
+    def step(applies: Column, source: Column, target: Column) -> Column:
+        return F.when(applies, F.struct(source.alias("from_state"), target.alias("to_state")))
+
+    steps = F.array_compact(F.array(step(F.col("pos") == 0, F.lit(START), state), step(size >= state_len, state, following)))
+    return (windows.select(*keys, F.explode(steps).alias("_step")).select(*keys, "_step.*")
             .groupBy(*keys, "from_state", "to_state").agg(F.count(F.lit(1)).alias("n")))
 
 
