@@ -20,10 +20,10 @@ TWO_32 = 4294967296.0
 TWO_53 = 9007199254740992
 
 
-def md5_bits(seed, value: Column) -> Column:
-    """First 32 bits of md5(seed ':' value) as a non-negative BIGINT."""
+def md5_bits(seed, value: Column, digits: int = 8) -> Column:
+    """The first hexadecimal digits of md5(seed ':' value), four bits each, as a non-negative BIGINT."""
     text = F.concat(F.lit(str(seed)), F.lit(":"), value.cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(text), 1, digits), 16, 10).cast("bigint")
 
 
 def md5_unit(seed, value: Column) -> Column:

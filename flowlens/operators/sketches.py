@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.hashing import md5_unit
+from flowlens.functions.hashing import md5_bits
 from flowlens.functions.workers import ship_module
 
 ship_module(__name__)
@@ -37,8 +37,8 @@ MERGE_FANIN = 64
 # ----------------------------------------------------------------------------- reservoir samples
 
 def sample_key(seed, id_col: str) -> Column:
-    """The seeded, portable sampling key of a row: uniform in [0, 1), ties broken by the id itself."""
-    return md5_unit(seed, F.col(id_col))
+    """The seeded, portable sampling key of a row: 60 bits, so that ties stay rare among trillions of rows."""
+    return md5_bits(seed, F.col(id_col), 15)
 
 
 def reservoir_sample(df: DataFrame, k: int, id_col: str, seed=42, keys: Sequence[str] = ()) -> DataFrame:

@@ -152,11 +152,11 @@ def sketch_topk_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- reference SQL
 # Single-node statements of the sampling jobs over the stored tables (views named after the tables).
-# The sampling key is the first 32 bits of md5('42:' || flow_id), the same value Spark computes.
+# The sampling key is the first 60 bits of md5('42:' || flow_id), the same value Spark computes.
 
 _POPULATION = """seed AS (SELECT min(host) AS seed FROM host_labels WHERE status = 'infected'),
 pop AS (SELECT f.flow_id, CASE WHEN f.src_addr = s.seed THEN f.dst_addr ELSE f.src_addr END AS peer,
-               CAST(('0x' || substr(md5('42:' || CAST(f.flow_id AS VARCHAR)), 1, 8)) AS BIGINT) AS h
+               CAST(('0x' || substr(md5('42:' || CAST(f.flow_id AS VARCHAR)), 1, 15)) AS BIGINT) AS h
         FROM binetflows f, seed s WHERE f.src_addr = s.seed OR f.dst_addr = s.seed)"""
 
 RESERVOIR_FLOW_SAMPLE_SQL = f"""WITH {_POPULATION}
