@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -192,3 +193,26 @@ def test_target_texts_score_lower(spark):
     scores = language_model.score_texts(docs, docs.where("doc_id < 20"), f"{VOCABULARIES}/piece_bpe_32k.model")
     held_out = {r["doc_id"]: r["score"] for r in scores.where("doc_id >= 20").collect()}
     assert max(s for k, s in held_out.items() if k < 30) < min(s for k, s in held_out.items() if k >= 30)
+
+
+def test_losses_equal_exact_pair_counts(spark):
+    """Many rare pairs: each has its own count, so none borrows from another."""
+    import sentencepiece
+
+    pieces = sentencepiece.SentencePieceProcessor(model_file=f"{VOCABULARIES}/piece_bpe_32k.model")
+    rng = np.random.default_rng(5)
+    texts = [" ".join("".join(w) for w in rng.choice(list("abdeiklmnorstu"), (400, 4))) for _ in range(60)] + ["", None]
+    found = {r["doc_id"]: r for r in language_model.score_texts(
+        table(spark, texts, repeat=False), spark.range(10, 30).toDF("doc_id"), f"{VOCABULARIES}/piece_bpe_32k.model").collect()}
+    ids = [sum(pieces.encode((t or "").split()), []) for t in texts]
+    for name, chosen in (("background_loss", ids), ("target_loss", ids[10:30])):
+        both = Counter(p for own in chosen for p in zip([0, *own], own))
+        before, single = Counter(), Counter()
+        for (a, b), n in both.items():
+            before[a] += n
+            single[b] += n
+        total, size = sum(single.values()), pieces.vocab_size()
+        for k in (0, 15, 59):
+            shares = [(both[a, b] + 50 * (single[b] + 1) / (total + size)) / (before[a] + 50) for a, b in zip([0, *ids[k]], ids[k])]
+            assert found[k][name] == pytest.approx(-np.mean(np.log(shares)), rel=1e-6)
+    assert found[60]["n_tokens"] == found[61]["n_tokens"] == 0 and found[60]["score"] is None
