@@ -3,7 +3,8 @@
 A vocabulary learned from ordinary text cuts ordinary text into few, varied tokens. Text that it cuts
 into unusually many or few tokens per character, that it can only spell byte by byte, or whose tokens
 hardly vary is markup, encoded data or noise. What is usual depends on the script, so the bands are
-kept for three groups of scripts that differ in how many bytes UTF-8 needs for a letter.
+kept for three groups of scripts that differ in how many bytes UTF-8 needs for a letter. How varied the
+tokens are also depends on the text's length, and matters most where words are cut into short pieces.
 """
 
 from __future__ import annotations
@@ -24,12 +25,17 @@ ship_module(__name__)
 
 #: Up to so many bytes per character: lowest and highest characters per token, highest share of byte tokens.
 BANDS = {
-    1.5: (1.2, 8.0, 0.1),  # Latin
+    1.5: (1.1, 6.0, 0.1),  # Latin
     2.5: (0.6, 6.0, 0.3),  # Greek, Cyrillic, Hebrew, Arabic
     4.0: (0.25, 4.0, 0.9),  # Chinese, Japanese, Korean, Indic
 }
 #: Lowest entropy of a text's tokens, in bits: eight tokens in equal shares.
 LEAST_ENTROPY = 3.0
+#: Latin texts with fewer characters per token than ordinary prose need more entropy, by the logarithm of
+#: their number of tokens: what 99.9 % of clean English, German, French and Spanish texts have.
+SHORT_PIECES = 2.5
+LOG_TOKENS = (6, 7, 8, 9, 10, 11, 12)
+LEAST_BY_LENGTH = (5.25, 5.54, 5.89, 6.13, 6.35, 6.47, 6.54)
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of words
 SPACE = " \t\n\r\x0b\x0c"
@@ -52,6 +58,13 @@ def repeated_words(words: list) -> int:
     return sum(inside)
 
 
+def least_entropy(bytes_per_char: float, fertility: float, n_tokens: int) -> float:
+    """The lowest usual entropy of a text's tokens, in bits."""
+    if bytes_per_char > min(BANDS) or fertility >= SHORT_PIECES or not n_tokens:
+        return LEAST_ENTROPY
+    return float(np.interp(np.log2(n_tokens), LOG_TOKENS, LEAST_BY_LENGTH))
+
+
 def token_ids(vocabulary_file: str) -> tuple[WordIds, np.ndarray]:
     """Ids of words by a SentencePiece vocabulary, and which of its ids stand for single bytes."""
     import sentencepiece
@@ -81,7 +94,8 @@ def measure(texts: pa.Array, vocabulary_file: str) -> dict[str, list]:
         fertility, spelled = chars / max(len(own), 1), float(single[own].mean()) if len(own) else 0.0
         entropy = float(-(shares * np.log2(shares)).sum()) + 0.0
         low, high, most_spelled = next(b for top, b in BANDS.items() if bytes_per_char <= top)
-        usual = low <= fertility <= high and spelled <= most_spelled and entropy >= LEAST_ENTROPY
+        usual = (low <= fertility <= high and spelled <= most_spelled
+                 and entropy >= least_entropy(bytes_per_char, fertility, len(own)))
         rows.append((n, chars, len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeats,
                      failed, fertility, spelled, entropy, usual and not failed))
     return dict(zip(MEASURES, zip(*rows)))

@@ -187,6 +187,14 @@ def test_ordinary_text_is_kept_and_noise_is_not(spark):
     assert [r["doc_id"] for r in OPERATORS["kept"](table(spark, texts, repeat=False)).collect()] == [0]
 
 
+def test_labelled_junk_is_rejected_and_clean_text_kept(spark, mid_dir):
+    docs, labels = (spark.read.parquet(f"{mid_dir}/{name}.parquet") for name in ("documents", "labels"))
+    found = OPERATORS["quality"](docs).where("not base_failed").join(labels, "doc_id").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("share"))
+    shares = {r["quality"]: r["share"] for r in found.collect()}
+    assert shares[0] < 0.1 and shares[1] > 0.98
+
+
 def test_target_texts_score_lower(spark):
     texts = [f"stars and planets orbit {k} quietly in space" for k in range(30)] + [f"boil the soup {k} with salt" for k in range(30)]
     docs = table(spark, texts, repeat=False)
