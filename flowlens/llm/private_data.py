@@ -1,9 +1,9 @@
 """Personal data in text: rules for well-known forms, and identifiers learned from their contexts.
 
-Matches of the rules are the seeds. The word before a seed is a lexical pattern; patterns and the
-number-like values that follow them form a graph. Scores pass along it for a few rounds: a pattern is as
-good as the share of its values that are known, a value as good as its best pattern. Good patterns then
-find values that no rule knows. All of it is DataFrame operations.
+Matches of the rules, of every kind, are the seeds. The word before a seed is a lexical pattern; patterns
+and the values that follow them form a graph. Scores pass along it for a few rounds: a pattern is as good
+as the share of its values that are known, a value as good as its best pattern. Good patterns then
+find numbers that no rule knows. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -21,10 +21,16 @@ RULES = {
     "card": (r"[0-9](?:[ -]?[0-9])++", r"[0-9](?:[ -]?[0-9]){13}"),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]"),
 }
-#: A word, then a value of seven digits or more, possibly with a few leading letters and single separators.
-CANDIDATE = r"(?<!\S)\S++\s++[A-Za-z]{0,4}+[0-9](?:[ .()-]?[0-9]){6,40}+(?![0-9A-Za-z])"
+#: Seven digits or more with separators: one character, or a parenthesis and a space or hyphen.
+NUMBER = r"[0-9](?:(?: ?\(|\)[ -]?|[ .-])?+[0-9]){6,40}+(?![0-9A-Za-z])"
+#: A word, then a value: an e-mail address, an IP address, or a number, possibly with a few letters, + or ( before it.
+BEFORE_VALUE = r"(?<!\S)\S++\s++[\"'<\[]*+"
+CANDIDATE = (BEFORE_VALUE + r"(?:[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+             r"|[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++(?![0-9A-Za-z])|[A-Za-z]{0,4}+\+?+\(?+" + NUMBER + ")")
+#: What every value that no rule knows holds.
+SEVEN_DIGITS = r"[0-9](?:(?: ?\(|\)[ -]?|[ .-])?[0-9]){6}"
 #: What every candidate holds.
-SEVEN_DIGITS = "[0-9](?:[ .()-]?[0-9]){6}"
+ANY_VALUE = rf"@|[0-9]\.[0-9]|{SEVEN_DIGITS}"
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 KINDS = (*RULES, "learned")
 
@@ -82,8 +88,8 @@ def learned_spans(docs: DataFrame, rounds: int = 3, least_score: float = 0.8, le
     ``docs`` has text (not null) and spans, its rule spans. A context needs ``least_values`` distinct values
     and a score of ``least_score``.
     """
-    found = F.when(F.col("text").rlike(SEVEN_DIGITS), matches(F.col("text"), CANDIDATE))
-    value = F.regexp_replace("m.value", r"^\S++\s++", "")
+    found = F.when(F.col("text").rlike(ANY_VALUE), matches(F.col("text"), CANDIDATE))
+    value = F.regexp_replace("m.value", BEFORE_VALUE.replace(r"(?<!\S)", "^"), "")
     near = docs.select(text_key(F.col("text")).alias("text_key"), "spans", F.explode(found).alias("m")).select(
         "text_key", "spans", F.lower(F.regexp_extract("m.value", r"^\S++", 0)).alias("context"), value.alias("value"),
         (F.col("m.end") - F.length(value)).alias("start"), F.col("m.end").alias("end"))
@@ -98,9 +104,9 @@ def learned_spans(docs: DataFrame, rounds: int = 3, least_score: float = 0.8, le
         best = edges.join(trusted, "context").groupBy("value").agg(F.max("trust").alias("best"))
         scored = edges.join(best, "value", "left").select(
             "context", "value", "seed", F.greatest("seed", F.coalesce("best", F.lit(0.0))).alias("score"))
-    good = trusted.where(F.col("trust") >= least_score)
     span = F.struct("start", F.lit(len(RULES)).alias("kind"), "end")
-    return (places.where(~F.col("known")).join(good, "context").groupBy("text_key")
+    unknown = places.where(~F.col("known") & F.col("value").rlike(SEVEN_DIGITS))
+    return (unknown.join(trusted.where(F.col("trust") >= least_score), "context").groupBy("text_key")
             .agg(F.sort_array(F.collect_set(span)).cast(SPAN).alias("learned")))
 
 

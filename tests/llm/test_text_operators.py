@@ -138,6 +138,19 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert [(s["start"], s["end"]) for s in spans[7]] == [(13, 21)] and not spans[8]
 
 
+def test_seeds_of_every_kind_make_contexts(spark):
+    """Phones, e-mail and short IP addresses are seeds too; all values are made up for the test."""
+    phones = [f"reach us: tel. +1 (743) 555-38{k} today" for k in range(10, 18)]
+    mails = [f"now contact user{k}@example.org please" for k in range(8)]
+    hosts = [f"the host 10.0.0.{k} answers" for k in range(8)]
+    texts = phones + mails + hosts + [
+        "reach us: tel. 555 010 2030 today", "now contact (743) 555-3824 please", "the host 300.1.2.3 answers", "order 555 010 2030 came"]
+    found = private_data.private_spans(table(spark, texts, repeat=False).withColumn("doc_id", F.monotonically_increasing_id()), ["text"])
+    learned = {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["learned"]] for r in found.collect()}
+    assert [learned[t] for t in texts[-4:]] == [["555 010 2030"], ["(743) 555-3824"], [], []]
+    assert not any(learned[t] for t in texts[:-4])
+
+
 def test_misspelt_notices_are_found_and_exact_ones_kept_apart(docs):
     found = {r["doc_id"]: r["notices"] for r in licenses.license_notices(docs).collect()}[12]
     assert [(n["notice"], n["first_word"], n["errors"]) for n in found] == [
