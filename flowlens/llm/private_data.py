@@ -2,8 +2,9 @@
 
 Matches of the rules, of every kind, are the seeds. The word before a seed is a lexical pattern; patterns
 and the values that follow them form a graph. Scores pass along it for a few rounds: a pattern is as good
-as the share of its values that are known, a value as good as its best pattern. Good patterns then
-find numbers that no rule knows. All of it is DataFrame operations.
+as the share of its values that are known, a value as good as its best trusted pattern. Only trusted
+patterns vouch for values, so none becomes trusted by its own word. They then find numbers that no rule
+knows. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def learned_spans(docs: DataFrame, rounds: int = 3, least_score: float = 0.8, le
     """Values that good contexts give away and no rule knows: text_key and learned (SPAN), per distinct text.
 
     ``docs`` has text (not null) and spans, its rule spans. A context needs ``least_values`` distinct values
-    and a score of ``least_score``.
+    and a score of ``least_score``, from known values and from those that other such contexts vouch for.
     """
     found = F.when(F.col("text").rlike(ANY_VALUE), matches(F.col("text"), CANDIDATE))
     value = F.regexp_replace("m.value", BEFORE_VALUE.replace(r"(?<!\S)", "^"), "")
@@ -100,13 +101,13 @@ def learned_spans(docs: DataFrame, rounds: int = 3, least_score: float = 0.8, le
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(rounds):
         contexts = scored.groupBy("context").agg((F.sum("score") / F.count("*")).alias("trust"), F.count("*").alias("values"))
-        trusted = contexts.where(F.col("values") >= least_values).select("context", "trust")
+        trusted = contexts.where((F.col("values") >= least_values) & (F.col("trust") >= least_score)).select("context", "trust")
         best = edges.join(trusted, "context").groupBy("value").agg(F.max("trust").alias("best"))
         scored = edges.join(best, "value", "left").select(
             "context", "value", "seed", F.greatest("seed", F.coalesce("best", F.lit(0.0))).alias("score"))
     span = F.struct("start", F.lit(len(RULES)).alias("kind"), "end")
     unknown = places.where(~F.col("known") & F.col("value").rlike(SEVEN_DIGITS))
-    return (unknown.join(trusted.where(F.col("trust") >= least_score), "context").groupBy("text_key")
+    return (unknown.join(trusted, "context").groupBy("text_key")
             .agg(F.sort_array(F.collect_set(span)).cast(SPAN).alias("learned")))
 
 

@@ -151,6 +151,13 @@ def test_seeds_of_every_kind_make_contexts(spark):
     assert not any(learned[t] for t in texts[:-4])
 
 
+def test_context_with_half_of_its_values_known_is_not_trusted(spark):
+    """Half of the numbers after two words are made-up card numbers, the others are order numbers."""
+    cards = ["4539578763621486", "4556737586899855", "4916338506082832", "4024007198964305"]
+    texts = [f"the {word} {n} came" for word in ("order", "parcel") for n in [*cards, *range(77120045, 77120049)]]
+    assert not any(r["learned"] for r in private_data.private_spans(table(spark, texts, repeat=False)).collect())
+
+
 def test_misspelt_notices_are_found_and_exact_ones_kept_apart(docs):
     found = {r["doc_id"]: r["notices"] for r in licenses.license_notices(docs).collect()}[12]
     assert [(n["notice"], n["first_word"], n["errors"]) for n in found] == [
