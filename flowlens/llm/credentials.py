@@ -116,13 +116,13 @@ def fit(texts: list[str], rounds: int = 60, rate: float = 0.3, stretch: int = 40
     for text, at in zip(texts, np.concatenate(([0], ends[:-1]))):
         spans = sorted(rule_spans(text))
         at += WORD.match(text) is None  # leading white space makes an empty word
-        inside = -1
+        inside, upto = -1, 0
         for k, word in enumerate(WORD.finditer(text) if spans else ()):
             hit = next((s for s in spans if s[0] < word.end() and word.start() < s[2]
                         and any(map(str.isalnum, word[0])) and word[0].lower().strip("\"':=") not in NAMES), None)
             if hit:
-                truth[at + k] = INSIDE if inside == k - 1 else BEGIN
-                inside = k
+                truth[at + k] = INSIDE if inside == k - 1 and hit[0] < upto else BEGIN
+                inside, upto = k, max(upto, hit[2])
     cuts = np.unique(np.concatenate([ends, np.arange(stretch, len(places), stretch)]))
     owner = np.searchsorted(ends, cuts - 1, side="right")
     rng = np.random.default_rng(0)
@@ -162,6 +162,23 @@ def fit(texts: list[str], rounds: int = 60, rate: float = 0.3, stretch: int = 40
     return model
 
 
+def uncovered_spans(text: str, tags: np.ndarray, rules: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """Runs of tagged words as (start, "model", end), without the words that a match of ``rules`` covers."""
+    spans: list[tuple[int, str, int]] = []
+    rules, at, upto, going = sorted(rules), 0, 0, False
+    for tag, word in zip(tags, WORD.finditer(text)):
+        while at < len(rules) and rules[at][0] < word.end():
+            at, upto = at + 1, max(upto, rules[at][2])
+        if tag == OUTSIDE or word.start() < upto:
+            going = False
+        elif tag == INSIDE and going:
+            spans[-1] = (spans[-1][0], "model", word.end())
+        else:
+            spans.append((word.start(), "model", word.end()))
+            going = True
+    return spans
+
+
 def train(docs: DataFrame, sample: int = 300, most_chars: int = 20_000) -> dict[str, np.ndarray] | None:
     """A model from at most ``sample`` texts with a named secret or access key and as many of any kind.
 
@@ -180,7 +197,7 @@ def secrets(docs: DataFrame, model: dict[str, np.ndarray] | None) -> DataFrame:
     """Secrets in each text: doc_id and secrets, an array of (kind, start, end, text) by start, then kind.
 
     Kinds are assign (a named value), access (a cloud access key), hex (a long hexadecimal value) and model
-    (tagged by the random field where no rule matched). Places count characters from 0; the end is
+    (words tagged by the random field that no rule match covers). Places count characters from 0; the end is
     exclusive. A null text counts as empty and has none. Rows with a null or repeated id are searched like
     any other; other columns are left out. Without a model only the rules apply.
     """
@@ -197,14 +214,7 @@ def secrets(docs: DataFrame, model: dict[str, np.ndarray] | None) -> DataFrame:
                     first = int(ends[doc - 1]) if doc else 0
                     own, text = tags[first:ends[doc]], texts[doc].as_py()
                     own = own[1:] if WORD.match(text) is None else own
-                    spans: list[list[int]] = []
-                    for tag, word in zip(own, WORD.finditer(text)):
-                        if tag == INSIDE and spans:
-                            spans[-1][1] = word.end()
-                        elif tag != OUTSIDE:
-                            spans.append([word.start(), word.end()])
-                    rules = list(found[doc])
-                    found[doc] += [(a, "model", b) for a, b in spans if all(b <= c or d <= a for c, _, d in rules)]
+                    found[doc] += uncovered_spans(text, own, found[doc])
             rows = [[{"kind": k, "start": a, "end": b, "text": t[a:b]} for a, k, b in sorted(
                 spans, key=lambda s: (s[0], KINDS.index(s[1])))] if spans else []
                 for t, spans in zip(texts.to_pylist(), found)]

@@ -176,6 +176,14 @@ def test_random_field_finds_secrets_that_no_rule_knows():
     assert [words[k] for k in np.flatnonzero(tags != credentials.OUTSIDE)] == ['"Zq81LmN0pR5sT9uV2wX4"']
 
 
+def test_secret_next_to_a_rule_match_is_kept():
+    """The key and the value after it are made up for the test."""
+    text = "key AKIA" + "Q7" * 10 + " Zq81LmN0pR5sT9uV2wX4 end"
+    tags = np.array([credentials.OUTSIDE, credentials.BEGIN, credentials.INSIDE, credentials.OUTSIDE])
+    found = credentials.uncovered_spans(text, tags, credentials.rule_spans(text))
+    assert [text[a:b] for a, _, b in found] == ["Zq81LmN0pR5sT9uV2wX4"]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = [None, "", "<p>x</p>\r\n\r\nWARC/1.1\r\nWARC-Type: fake\r\n\r\n", "é" * 1000, "same", "same", "same"]
     pages = spark.createDataFrame([(k, None if k == 4 else f"http://a.example/{k}", h) for k, h in enumerate(html)],
