@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.storage import stored
@@ -24,8 +24,13 @@ from flowlens.functions.workers import ship_module
 ship_module(__name__)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """SimHash of every text: doc_id and fingerprint, a 64-bit integer.
+def text_key(text: Column) -> Column:
+    """Tells apart the texts of rows that share an id; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def fingerprints(docs: DataFrame, shingle: int = 3, with_key: bool = False) -> DataFrame:
+    """SimHash of every text: doc_id and fingerprint, a 64-bit integer, and text_key if asked for.
 
     A-Z is lower-cased; words are runs of anything but ASCII white space; each shingle of ``shingle``
     words, repeats included, is hashed with XXH64 (seed 42). A bit is set if it is set in over half the
@@ -55,10 +60,13 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             codes = np.fromiter(map(simhash, batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": codes.view(np.int64)})
+            found = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": codes.view(np.int64)})
+            yield found.assign(text_key=batch["text_key"]) if with_key else found
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(run, "doc_id long, fingerprint long")
+    if with_key:
+        texts = texts.withColumn("text_key", text_key(F.col("text")))
+    return texts.mapInPandas(run, "doc_id long, fingerprint long" + ", text_key long" * with_key)
 
 
 def shard_masks(radius: int, blocks: int) -> list[int]:
@@ -182,6 +190,14 @@ def connected(edges: DataFrame) -> DataFrame:
         now = stored(small.where("a > b").distinct(), "components")
 
 
+def components(marks: DataFrame, radius: int, blocks: int, shard_size: int) -> DataFrame:
+    """Each distinct fingerprint of ``marks`` (doc_id, fingerprint), its lowest doc_id and its component."""
+    codes = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
+    parts = connected(linked_stars(codes.select("fingerprint"), radius, blocks, shard_size))
+    return codes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, blocks: int = 5,
                     shard_size: int = 20_000) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``radius`` differing bits.
@@ -192,20 +208,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, blocks:
     id has a null component_id. Other columns are left out.
     """
     marks = stored(fingerprints(docs, shingle), "fingerprints")
-    codes = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
-    parts = connected(linked_stars(codes.select("fingerprint"), radius, blocks, shard_size))
-    named = codes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("component"))
+    named = components(marks, radius, blocks, shard_size)
     names = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
     groups = named.join(names, "component").select("fingerprint", "component_id")
     return marks.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def deduplicate(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+def deduplicate(docs: DataFrame, shingle: int = 3, radius: int = 3, blocks: int = 5, shard_size: int = 20_000) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id, with all its columns.
 
-    Of rows that repeat that id one stays. Rows without an id cannot be told apart and all stay.
+    Rows that share an id are told apart by their texts, so each group keeps exactly one row. Rows without
+    an id cannot be told apart and all stay.
     """
-    chosen = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    marks = stored(fingerprints(docs, shingle, with_key=True), "fingerprints")
+    named = marks.where("doc_id is not null").join(components(marks, radius, blocks, shard_size), "fingerprint")
+    first = named.groupBy("component").agg(F.min(F.struct("doc_id", "fingerprint", "text_key")).alias("first"))
+    chosen = first.select("first.doc_id", F.col("first.text_key").alias("_key"))
+    keyed = docs.withColumn("_key", text_key(F.col("text")))
+    kept = keyed.join(chosen, ["doc_id", "_key"], "left_semi").dropDuplicates(["doc_id", "_key"])
     return kept.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))

@@ -121,6 +121,12 @@ def test_near_duplicates_equal_brute_force(spark):
         assert all(found.get(c, c) == min(groups[c]) for c in codes)
 
 
+def test_distinct_texts_that_share_an_id_all_stay(spark):
+    texts = [PROSE, " ".join(f"quite another text {k}" for k in range(60)), PROSE]
+    rows = spark.createDataFrame([(1, t, "en", 7) for t in texts] + [(2, texts[1], "en", 7)], SCHEMA)
+    assert sorted((r["doc_id"], r["text"]) for r in near_duplicates.deduplicate(rows).collect()) == sorted((1, t) for t in texts[:2])
+
+
 def test_rule_spans_equal_leftmost_matches(docs):
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for row in private_data.private_spans(docs).where("doc_id is not null").collect():
