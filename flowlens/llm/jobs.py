@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,11 @@ from flowlens.llm import (
     fingerprints,
     language_model,
     licenses,
+    main_text,
     near_duplicates,
     packing,
     private_data,
+    vector_codes,
     web_archive,
 )
 from flowlens.sources.tables import read_table
@@ -140,3 +143,21 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
     rest = marks.where(~F.coalesce(asked, F.lit(False))).withColumn("n_near", F.lit(None).cast("long"))
     return found.unionByName(rest).withColumns(
         {c: hex_code(c) for c in ("fingerprint", "edited_fingerprint")})
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every usable vector, with its squared error and that of all vectors of its label."""
+    vectors = vector_codes.whole_vectors(read_table(spark, folder, "embeddings"), keep=["label"])
+    codebooks = vector_codes.train(vectors)
+    encoded = stored(vector_codes.encode(vectors, codebooks), "vector-codes")
+    labels = encoded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(vector_codes.codebook_text(codebooks).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return (encoded.join(labels, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    texts = main_text.extract(read_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
