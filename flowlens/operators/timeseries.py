@@ -247,6 +247,49 @@ def ar_residuals(series: DataFrame, coefs: DataFrame, keys: Sequence[str], order
                          (actual - pred).alias("residual"))
 
 
+def ar_order_quality(series: DataFrame, keys: Sequence[str], order: str, value: str, most: int, key_types: str,
+                     least: int = 20) -> DataFrame:
+    """How well autoregressions of order 0 to ``most`` fit: ``keys + [p, points, sigma2, aic, best]``.
+
+    All orders are least-squares fits with a constant over the same points, those with ``most`` values before
+    them. One set of sums over windows serves them all: a Cholesky factor of the lags' covariance takes away
+    what each further lag explains, so ``sigma2`` never rises. Series that are constant, shorter than ``least``
+    or with collinear lags give no rows.
+    """
+    keys = list(keys)
+    level = series.groupBy(*keys).agg(F.avg(value).alias("_mean"), F.count("*").alias("_n"), F.min(value).alias("_low"),
+                                      F.max(value).alias("_high")).where((F.col("_n") >= least) & (F.col("_low") < F.col("_high")))
+    centred = series.join(level, keys).select(*keys, order, (F.col(value) - F.col("_mean")).alias("_c"))
+    moments = ar_moments(sequence_windows(centred, keys, order, "_c", most + 1), keys, [most])
+    names = [f"m{most}_{a}_{b}" for a in range(most + 2) for b in range(a, most + 2)]
+
+    def solve(batches):
+        upper = np.triu_indices(most + 2)
+        for pdf in batches:
+            out = []
+            for head, sums in zip(pdf[keys].itertuples(index=False), pdf[names].to_numpy(dtype=float)):
+                m = np.zeros((most + 2, most + 2))
+                m[upper] = sums
+                points, means = int(m[0, 0]), m[0, 1:] / m[0, 0]
+                # lag 1 first, the predicted value last
+                places = [*range(most - 1, -1, -1), most]
+                cov = ((m + np.triu(m, 1).T)[1:, 1:] / points - np.outer(means, means))[np.ix_(places, places)]
+                factor = np.zeros_like(cov)
+                for k in range(most + 1):
+                    left = cov[k:, k] - factor[k:, :k] @ factor[k, :k]
+                    if k < most and left[0] <= cov[k, k] / SINGULAR_COND:
+                        break
+                    factor[k:, k] = left / math.sqrt(max(left[0], np.finfo(float).tiny))
+                else:
+                    left = cov[most, most] - np.concatenate([[0.0], np.cumsum(factor[most, :most] ** 2)])
+                    sigma2 = np.maximum(left, 0.0)
+                    aic = [points * (math.log(2 * math.pi * v) + 1) + 2 * (p + 2) if v > 0 else -math.inf for p, v in enumerate(sigma2)]
+                    out += [(*head, p, points, v, a, p == int(np.argmin(aic))) for p, (v, a) in enumerate(zip(sigma2, aic))]
+            yield pd.DataFrame(out, columns=[*keys, "p", "points", "sigma2", "aic", "best"])
+
+    return moments.mapInPandas(solve, f"{key_types}, p int, points long, sigma2 double, aic double, best boolean")
+
+
 # ----------------------------------------------------------------------------- correlation functions
 
 def acf(series: DataFrame, keys: Sequence[str], order: str, value: str, lags: int = 40) -> DataFrame:

@@ -269,8 +269,8 @@ def sax_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- autoregression
 
-def _train_test_series(spark: SparkSession, folder: str):
-    rows = series_rows(spark, folder)
+def _train_test_series(spark: SparkSession, folder: str, sensors=ts.TANK_COLUMNS):
+    rows = series_rows(spark, folder, sensors)
     return (rows.filter(F.col("source_file") == ts.TRAIN_FILE),
             rows.filter(F.col("source_file") == ts.TEST_FILE))
 
@@ -370,14 +370,14 @@ def moving_average_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
-    """Autocorrelation at lags 0..40 of each clean training tank series."""
-    train, _ = _train_test_series(spark, folder)
+    """Autocorrelation at lags 0..40 of each clean training series."""
+    train, _ = _train_test_series(spark, folder, ts.SENSOR_COLUMNS)
     return ts.acf(train, SERIES, "t", "value", ACF_LAGS)
 
 
 def sensor_partial_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
-    """Partial autocorrelation (Yule-Walker, Durbin-Levinson) at lags 0..40 of each training tank series."""
-    train, _ = _train_test_series(spark, folder)
+    """Partial autocorrelation (Yule-Walker, Durbin-Levinson) at lags 0..40 of each training series."""
+    train, _ = _train_test_series(spark, folder, ts.SENSOR_COLUMNS)
     return ts.pacf(ts.acf(train, SERIES, "t", "value", ACF_LAGS), SERIES, SERIES_TYPES)
 
 
@@ -545,10 +545,13 @@ SELECT network_id, sensor, CAST("window" AS INTEGER) AS "window", count(*) AS po
        abs(avg(y - yhat)) * avg(CASE WHEN yhat <> 0 THEN 1.0 / yhat END) AS relative_bias
 FROM pts GROUP BY ALL"""
 
-SENSOR_AUTOCORRELATION_SQL = f"""WITH {_SERIES},
+SENSOR_AUTOCORRELATION_SQL = f"""WITH {_LONG},
+ser AS (SELECT network_id, sensor, ts, arg_min(value, reading_id) AS value FROM long
+        WHERE source_file = 'train_clean.csv' GROUP BY ALL),
 tr AS (SELECT network_id, sensor, value, row_number() OVER (PARTITION BY network_id, sensor ORDER BY ts) - 1 AS t,
-              avg(value) OVER (PARTITION BY network_id, sensor) AS m, count(*) OVER (PARTITION BY network_id, sensor) AS n
-       FROM ser WHERE source_file = 'train_clean.csv'),
+              CASE WHEN min(value) OVER s = max(value) OVER s THEN min(value) OVER s ELSE avg(value) OVER s END AS m,
+              count(*) OVER s AS n
+       FROM ser WINDOW s AS (PARTITION BY network_id, sensor)),
 lags AS (SELECT * FROM range(0, {ACF_LAGS + 1}) r(k)),
 prod AS (SELECT a.network_id, a.sensor, l.k, sum((a.value - a.m) * (b.value - b.m)) AS s, any_value(a.n) AS n
          FROM tr a CROSS JOIN lags l JOIN tr b ON b.network_id = a.network_id AND b.sensor = a.sensor AND b.t = a.t - l.k
