@@ -31,6 +31,7 @@ SENSOR_COLUMNS = ([f"l_t{i}" for i in range(1, 8)] + [f"f_pu{i}" for i in range(
 TANK_COLUMNS = [f"l_t{i}" for i in range(1, 8)]
 TRAIN_FILE = "train_clean.csv"
 TEST_FILE = "train_labelled.csv"
+UNLABELLED_FILE = "test_unlabelled.csv"
 SINGULAR_COND = 1e12
 
 
