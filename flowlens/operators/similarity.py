@@ -11,10 +11,17 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.hashing import xx_normal
+from flowlens.functions.storage import stored
+from flowlens.functions.workers import ship_module
+from flowlens.operators.graph import components
+
+ship_module(__name__)
 
 PRIME = 2147483647  # 2^31 - 1
 RANGE = 4294967295  # 2^32 - 1
@@ -75,3 +82,64 @@ def identical_set_groups(profiles: DataFrame, keys: Sequence[str], gram: str) ->
 def identical_signature_groups(signatures: DataFrame, col: str = "signature") -> DataFrame:
     """Groups of entities with identical signatures: ``[size]`` per distinct signature."""
     return signatures.groupBy(col).agg(F.count(F.lit(1)).alias("size"))
+
+
+# ----------------------------------------------------------------------------- groups of similar sets
+
+def link_sets(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
+    """For each set the lowest-numbered one that chains of similar sets among the given ones lead to."""
+    items, places = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    holds = np.zeros((len(sets), len(items)), np.float32)
+    holds[np.repeat(np.arange(len(sets)), sizes), places] = 1
+    shared = (holds @ holds.T).astype(np.int64)
+    linked = shared >= threshold * (sizes[:, None] + sizes - shared)
+    labels = np.arange(len(sets))
+    while True:
+        low = np.where(linked, labels, len(sets)).min(axis=1)
+        low = low[low]
+        if (low == labels).all():
+            return labels
+        labels = low
+
+
+def similar_set_groups(sets: DataFrame, threshold: float, block: int = 1_000) -> DataFrame:
+    """Groups of sets linked by chains of pairs with a Jaccard index of at least ``threshold``.
+
+    ``sets`` has ``id`` and ``items``, a non-empty array without repeats. Returns ``id, group_id``, the
+    smallest id of the group, one row for each row.
+
+    Equal sets are compared as one. Two similar sets share an item among the rarest |A| - ceil(t |A|) + 1 of
+    each, so only sets that share such an item meet. A task compares those of one item, or of two blocks of
+    them where the item is frequent, and returns a link for each set, not the pairs: the result is linear in
+    the sets even where all are similar. The comparisons of a frequent item still grow with the square of the
+    number of different sets in which it is among the rarest.
+    """
+    distinct = stored(sets.select("id", F.array_sort("items").alias("items")), "item-sets")
+    unique = distinct.groupBy("items").agg(F.min("id").alias("id"))
+    each = unique.select("id", F.explode("items").alias("item"))
+    counts = each.groupBy("item").agg(F.count("*").alias("n"))
+    size = F.size("items")
+    needed = F.ceil(threshold * size - 1e-9)
+    ranked = each.join(counts, "item").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("ranked"))
+    rare = unique.join(ranked, "id").select("id", "items", F.explode(
+        F.transform(F.slice("ranked", F.lit(1), (size - needed + 1).cast("int")), lambda r: r["item"])).alias("item"))
+    rare = stored(rare, "rare-items")
+    parts = F.ceil(F.col("met") / block).cast("int")
+    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    met = rare.groupBy("item").agg(F.count("*").alias("met")).where("met > 1").select("item", parts.alias("parts"))
+    blocks = (rare.join(met, "item").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("id", "items", "item", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = rows["id"].to_numpy()
+        labels = link_sets(rows["items"].tolist(), threshold)
+        moved = labels != np.arange(len(ids))
+        return pd.DataFrame({"a": ids[moved], "b": ids[labels[moved]]})
+
+    kind = sets.schema["id"].dataType.simpleString()
+    links = blocks.groupBy("item", "low", "high").applyInPandas(link, f"a {kind}, b {kind}").distinct()
+    groups = unique.join(components(links).withColumnRenamed("node", "id"), "id", "left").select(
+        "items", F.coalesce("component", "id").alias("group_id"))
+    return distinct.join(groups, "items").select("id", "group_id")

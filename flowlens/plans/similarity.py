@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.storage import stored
 from flowlens.operators import similarity as sim
 from flowlens.operators.sequences import ngram_counts
 from flowlens.plans.flows import _CLEAN, _CONN_GRAMS, _SYMBOLS, connection_grams, symbol_flows
@@ -16,6 +17,7 @@ SIGNATURE_HASHES = 10
 QUALITY_HASHES = 24
 PLANE_SEED = 42
 PLANES = 5
+SIMILAR = 0.5
 
 
 def presence_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +85,20 @@ def identical_profile_groups(spark: SparkSession, folder: str) -> DataFrame:
         *CONN, F.col("_first.conn_a").alias("group_a"), F.col("_first.conn_b").alias("group_b"), "group_size")
 
 
+def similar_connection_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Connections grouped by chains of 3-gram sets with a Jaccard index of at least 0.5, and the group sizes.
+
+    A group is named by its smallest (conn_a, conn_b). Connections without a 3-gram have no row.
+    """
+    # a zero character between the addresses keeps the order of pairs
+    sets = presence_profiles(spark, folder).groupBy(F.concat_ws("\0", *CONN).alias("id")).agg(F.collect_set("gram").alias("items"))
+    groups = stored(sim.similar_set_groups(sets, SIMILAR), "similar-connections")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    pair, first = F.split("id", "\0"), F.split("group_id", "\0")
+    return groups.join(sizes, "group_id").select(pair[0].alias("conn_a"), pair[1].alias("conn_b"),
+                                                 first[0].alias("group_a"), first[1].alias("group_b"), "group_size")
+
+
 def minhash_band_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Per connection and MinHash band (24 hashes, 2 rows per band): the band's values and how many
     connections share that bucket. Candidate pairs of a band are the pairs inside its buckets; their
