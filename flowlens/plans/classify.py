@@ -6,19 +6,19 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.hashing import md5_unit
 from flowlens.functions.small import collect_small
-from flowlens.functions.storage import new_output
+from flowlens.functions.storage import new_output, stored
 from flowlens.operators import classify as cl
 from flowlens.operators import flows as fl
 from flowlens.operators.encode import hashed_one_hot, knee_point
-from flowlens.operators.metrics import confusion_counts, with_metrics
+from flowlens.operators.metrics import confusion_counts, roc_curve, with_metrics
 from flowlens.plans.ingest import HOLDOUT_SEED, HOLDOUT_SHARE, parsed_netflow
 from flowlens.sources import tables
 
@@ -44,10 +44,11 @@ def _proto_columns(protocols: list[str]) -> list[str]:
 
 # ----------------------------------------------------------------------------- flows
 
-def flow_classification(spark: SparkSession, folder: str) -> DataFrame:
-    """Random forest (10 trees, balanced class weights) telling Botnet NetFlow rows from others.
+def scored_flows(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Holdout NetFlow rows scored by a forest that tells botnet flows from others: ``line_id, is_botnet, score``.
 
-    Trains on the rows outside the seeded holdout quarter; writes the model and the test metrics.
+    The forest (10 trees, balanced class weights) learns from the rows outside the seeded holdout quarter and
+    is saved under ``root``. The score is its probability that a row is a botnet flow.
     """
     flows = parsed_netflow(spark, folder).dropna()
     protos = _protocols(flows)
@@ -57,18 +58,29 @@ def flow_classification(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("label") == "Botnet").alias("is_botnet"),
                         (md5_unit(HOLDOUT_SEED, F.col("line_id")) < HOLDOUT_SHARE).alias("_test"))
     feats += _proto_columns(protos)
-    # the feature table is read by the weights, the fit, the scoring and the metrics: parse the text once
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    # the features are read by the weights, the fit and the scoring: parse the text once
+    data = stored(data, "flow-features")
     train = cl.with_label_index(cl.balanced_weights(data.filter(~F.col("_test")), "is_botnet"), "is_botnet")
     model = cl.forest(feats, "is_botnet", FLOW_TREES, HOLDOUT_SEED, weight="weight", max_depth=12).fit(train)
-    root = new_output(spark, "flow_classification")
     model.write().overwrite().save(f"{root}/model")
-    scored = model.transform(data.filter(F.col("_test"))).select(
-        "line_id", "is_botnet", (F.col("_prediction") > 0.5).alias("predicted"))
+    return model.transform(data.filter(F.col("_test"))).select(
+        "line_id", "is_botnet", vector_to_array("_probability")[1].alias("score"))
+
+
+def flow_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout NetFlow rows with their truth and the forest's verdict; writes the model and the test metrics."""
+    root = new_output(spark, "flow_classification")
+    scored = stored(scored_flows(spark, folder, root).select("line_id", "is_botnet", (F.col("score") > 0.5).alias("predicted")),
+                    "flow_classification-rows")
     with_metrics(confusion_counts(scored, "is_botnet", "predicted")).write.mode("overwrite").parquet(f"{root}/metrics")
     return scored
 
 
+def flow_classifier_roc(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC points and area of the forest's botnet probability on the holdout rows."""
+    return roc_curve(scored_flows(spark, folder, new_output(spark, "flow_classifier_roc")), "score", "is_botnet")
+
+
 def hashed_category_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Two decimal digits of a stable hash of each flow's state, one-hot encoded (20 indicator columns)."""
     flows = tables.flows(spark, folder).select("flow_id", "state")

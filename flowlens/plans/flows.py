@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.storage import new_output
+from flowlens.functions.storage import new_output, stored
 from flowlens.operators import flows as fl
 from flowlens.operators.encode import SymbolModel, first_seen_codes, fit_symbols, bin_by_cuts
 from flowlens.operators.sequences import DEFAULT_BLOCK, ngram_counts, ngrams, sequence_positions
@@ -17,6 +17,9 @@ FLOW_COLUMNS = ["start_time", "dur", "proto", "src_addr", "sport", "dir", "dst_a
                 "stos", "dtos", "tot_pkts", "tot_bytes", "src_bytes", "label"]
 
 
+BYTE_SEGMENTS = 10
+
+
 # ----------------------------------------------------------------------------- shared building blocks
 
 def symbol_flows(spark: SparkSession, folder: str) -> tuple[DataFrame, SymbolModel]:
@@ -108,13 +111,18 @@ def cohort_flows(spark: SparkSession, folder: str) -> DataFrame:
     return fl.cohort_of_source(fl.clean_flows(tables.flows(spark, folder)), tables.host_labels(spark, folder))
 
 
+def reported(table: DataFrame, name: str) -> DataFrame:
+    """A small result table, computed once, stored, and written as a single CSV file with a header too."""
+    table = stored(table, name)
+    table.coalesce(1).write.option("header", True).csv(new_output(table.sparkSession, f"{name}-csv"))
+    return table
+
+
 def cohort_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and spread of duration, packets and bytes per source cohort; also written as CSV."""
     stats = st.measure_stats(cohort_flows(spark, folder), ["cohort"],
                           {"duration": "dur", "packets": "tot_pkts", "bytes": "tot_bytes"})
-    out = new_output(spark, "cohort_profile_report")
-    stats.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
-    return stats.select("cohort", "measure", "n", "mean", "std_pop", "std_samp")
+    return reported(stats.select("cohort", "measure", "n", "mean", "std_pop", "std_samp"), "cohort_profile_report")
 
 
 def protocol_shares_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,9 +148,34 @@ def salient_flag_categories(spark: SparkSession, folder: str) -> DataFrame:
     result = (grid.join(shares.select("family", "category", "cohort", "share"), ["family", "category", "cohort"], "left")
               .select("family", "category", "cohort",
                       F.bround(F.coalesce(F.col("share"), F.lit(0.0)), 2).alias("share")))
-    out = new_output(spark, "salient_flag_categories")
-    result.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
-    return result
+    return reported(result, "salient_flag_categories")
+
+
+def protocol_bytes_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each protocol and byte level in each cohort's clean flows; written as CSV too.
+
+    The byte counts of all clean flows in order are smoothed to the means of ten equal segments, so that a
+    category is a protocol within a segment. Categories that hold at least 5% of some cohort are kept.
+    """
+    flows = sequence_positions(cohort_flows(spark, folder), [], "flow_id", length="total")
+    segment = F.floor(F.col("pos") * BYTE_SEGMENTS / F.col("total")).cast("int")
+    cells = stored(flows.groupBy("proto", segment.alias("segment"), "cohort").agg(
+        F.count("*").alias("flows"), F.avg("tot_bytes").alias("mean"), F.var_pop("tot_bytes").alias("var")), "byte-cells")
+    # everything else follows from the cells: their number is bounded by protocols x segments x cohorts
+    mean = F.sum(F.col("mean") * F.col("flows")) / F.sum("flows")
+    spread = F.sum(F.col("flows") * (F.col("var") + F.pow(F.col("mean") - F.col("overall"), 2))) / F.sum("flows")
+    overall = cells.agg(mean.alias("overall"))
+    scale = cells.crossJoin(overall).groupBy("overall").agg(F.sqrt(spread).alias("scale"))
+    levels = cells.groupBy("segment").agg(mean.alias("level")).crossJoin(scale).select("segment", F.when(
+        F.col("scale") > 0, (F.col("level") - F.col("overall")) / F.col("scale")).otherwise(0.0).alias("level"))
+    totals = cells.groupBy("cohort").agg(F.sum("flows").alias("n"))
+    kept = cells.join(totals, "cohort").where(20 * F.col("flows") >= F.col("n")).select("proto", "segment").distinct()
+    share = F.col("flows") / F.col("n")
+    table = (kept.crossJoin(totals).join(cells.select("proto", "segment", "cohort", "flows"), ["proto", "segment", "cohort"], "left")
+             .fillna(0, ["flows"]).join(levels, "segment")
+             .select("proto", "segment", "cohort", "level", "flows", share.alias("share"),
+                     F.when(F.col("n") > 1, F.sqrt(share * (1 - share) * F.col("n") / (F.col("n") - 1))).alias("std")))
+    return reported(table, "protocol_bytes_profile")
 
 
 # ----------------------------------------------------------------------------- symbols and n-grams
@@ -315,6 +348,17 @@ kept AS (SELECT DISTINCT family, category FROM sh WHERE share >= 0.05)
 SELECT k.family, k.category, t.cohort, round_even(coalesce(s.share, 0.0), 2) AS share
 FROM kept k CROSS JOIN tot t LEFT JOIN sh s ON s.family = k.family AND s.category = k.category AND s.cohort = t.cohort"""
 
+PROTOCOL_BYTES_PROFILE_SQL = f"""WITH {_CLEAN}, {_STATUS}, {_COHORT},
+s AS (SELECT *, CAST(floor((row_number() OVER (ORDER BY flow_id) - 1) * 10 / count(*) OVER ()) AS INTEGER) AS segment,
+             avg(tot_bytes) OVER () AS m, stddev_pop(tot_bytes) OVER () AS sd FROM cohorts),
+lev AS (SELECT segment, avg(CASE WHEN sd > 0 THEN (tot_bytes - m) / sd ELSE 0 END) AS level FROM s GROUP BY segment),
+tot AS (SELECT cohort, count(*) AS n FROM s GROUP BY cohort),
+cnt AS (SELECT proto, segment, cohort, count(*) AS flows FROM s GROUP BY ALL),
+kept AS (SELECT DISTINCT proto, segment FROM cnt JOIN tot USING (cohort) WHERE 20 * flows >= n)
+SELECT k.proto, k.segment, t.cohort, l.level, coalesce(c.flows, 0) AS flows, coalesce(c.flows, 0) / t.n AS share,
+       CASE WHEN t.n > 1 THEN sqrt(coalesce(c.flows, 0) / t.n * (1 - coalesce(c.flows, 0) / t.n) * t.n / (t.n - 1)) END AS std
+FROM kept k CROSS JOIN tot t JOIN lev l USING (segment) LEFT JOIN cnt c ON c.proto = k.proto AND c.segment = k.segment AND c.cohort = t.cohort"""
+
 FLOW_SYMBOLS_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}
 SELECT flow_id, capture_id, src_addr, dst_addr, proto_code, pkt_bin, symbol FROM symbols"""
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.small import broadcast_if_small
-from flowlens.functions.storage import new_output
+from flowlens.functions.storage import new_output, stored
 from flowlens.operators import flows as fl
-from flowlens.operators.metrics import confusion_counts
+from flowlens.operators.metrics import confusion_counts, roc_curve
 from flowlens.operators.profiling import markov_scores, seed_model, shared_state_scores
-from flowlens.operators.sequences import sequence_windows, join_items, transition_counts, transition_model
+from flowlens.operators.sequences import join_items, ngrams, sequence_windows, transition_counts, transition_model
 from flowlens.plans.flows import _CLEAN, _HOST_GRAMS, _SYMBOLS, host_grams, symbol_flows
 from flowlens.sources import tables
 
@@ -105,6 +105,37 @@ def markov_profile_detection(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def infection_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Further infections and false alarms that two methods find from one known infected host per capture.
+
+    'profile' flags hosts whose transition model resembles that of the seed host. 'fingerprint' flags hosts
+    with any 3-gram of the seed that no host listed as normal has; these 3-grams are written too. Judged are
+    the hosts of the capture but for the seed and those listed as normal. ``only_here`` counts infected hosts
+    that the other method misses.
+    """
+    symbols, _ = symbol_flows(spark, folder)
+    labels = tables.host_labels(spark, folder)
+    host, gram = ["capture_id", "host"], ["capture_id", "gram"]
+    grams = stored(ngrams(symbols.withColumnRenamed("src_addr", "host"), host, "flow_id", "symbol").select(*host, "gram").distinct(),
+                   "capture-grams")
+    seeds = fl.seed_hosts(labels, symbols.select("capture_id", F.col("src_addr").alias("host")), per_capture=True)
+    normal = fl.host_status(labels, per_capture=True).where("listed_normal and not infected").select(*host)
+    prints = stored(grams.join(seeds.withColumnRenamed("seed", "host"), host, "left_semi")
+                    .join(grams.join(normal, host, "left_semi"), gram, "left_anti"), "seed-fingerprints")
+    matched = grams.join(prints.select(*gram), gram, "left_semi").select(*host, F.lit(True).alias("fingerprint")).distinct()
+    judged = (markov_profile_detection(spark, folder).join(normal, host, "left_anti").join(matched, host, "left")
+              .select(*host, "infected", F.col("flagged").alias("profile"), F.coalesce("fingerprint", F.lit(False)).alias("fingerprint")))
+    methods = F.array(*(F.struct(F.lit(a).alias("method"), F.col(a).alias("flagged"), F.col(b).alias("other"))
+                        for a, b in (("profile", "fingerprint"), ("fingerprint", "profile"))))
+    each = judged.select("capture_id", "infected", F.explode(methods).alias("m")).select("capture_id", "infected", "m.*")
+    hit, infected = F.col("flagged"), F.col("infected")
+    counts = each.groupBy("capture_id", "method").agg(
+        F.count_if(infected & hit).alias("tp"), F.count_if(~infected & hit).alias("fp"), F.count_if(~infected & ~hit).alias("tn"),
+        F.count_if(infected & ~hit).alias("fn"), F.count_if(infected & hit & ~F.col("other")).alias("only_here"))
+    rows = seeds.select("capture_id", F.explode(F.array(F.lit("profile"), F.lit("fingerprint"))).alias("method"))
+    return rows.join(counts, ["capture_id", "method"], "left").fillna(0)
+
+
 def score_separation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per capture: score range of infected and benign hosts and confusion counts at the cut."""
     scores = capture_scores(spark, folder, [TOLERANCE])
@@ -134,21 +165,7 @@ def profile_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_score_roc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC points and trapezoid AUC of the Markov similarity score as a ranking of infected hosts."""
-    scores = capture_scores(spark, folder, [TOLERANCE])
-    per = scores.groupBy("score").agg(F.count_if("infected").alias("_p"), F.count_if(~F.col("infected")).alias("_n"))
-    desc = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    allw = Window.partitionBy()
-    pts = (per.withColumn("tp", F.sum("_p").over(desc)).withColumn("fp", F.sum("_n").over(desc))
-           .withColumn("_P", F.sum("_p").over(allw)).withColumn("_N", F.sum("_n").over(allw)))
-    pts = (pts.withColumn("tpr", F.try_divide(F.col("tp"), F.col("_P")).cast("double"))
-           .withColumn("fpr", F.try_divide(F.col("fp"), F.col("_N")).cast("double")))
-    prev = Window.orderBy(F.col("score").desc())
-    seg = ((F.col("fpr") - F.coalesce(F.lag("fpr").over(prev), F.lit(0.0)))
-           * (F.col("tpr") + F.coalesce(F.lag("tpr").over(prev), F.lit(0.0))) / 2)
-    pts = pts.withColumn("_seg", seg)
-    auc = F.sum("_seg").over(allw)
-    return pts.select(F.col("score").alias("threshold"), F.col("tp").cast("long"), F.col("fp").cast("long"),
-                      "tpr", "fpr", auc.alias("auc"))
+    return roc_curve(capture_scores(spark, folder, [TOLERANCE]), "score", "infected")
 
 
 def protocol_markov_similarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,6 +278,22 @@ _TOL_03 = "tols AS (SELECT CAST(0.3 AS DOUBLE) AS tolerance)"
 MARKOV_PROFILE_DETECTION_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_TOL_03}, {_CAPTURE_SCORES}
 SELECT capture_id, host, score, score >= 20 AS flagged, infected FROM cscores"""
 
+INFECTION_METHOD_COMPARISON_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_TOL_03}, {_CAPTURE_SCORES},
+status AS (SELECT capture_id, host, bool_or(status = 'infected') AS inf FROM host_labels GROUP BY ALL),
+hg AS (SELECT DISTINCT capture_id, src_addr AS host, gram FROM grams),
+prints AS (SELECT g.capture_id, g.gram FROM hg g JOIN cseed s ON s.capture_id = g.capture_id AND s.seed = g.host
+           WHERE NOT EXISTS (SELECT 1 FROM hg o JOIN status t USING (capture_id, host)
+                             WHERE NOT t.inf AND o.capture_id = g.capture_id AND o.gram = g.gram)),
+judged AS (SELECT c.capture_id, c.infected, c.score >= 20 AS profile,
+                  EXISTS (SELECT 1 FROM hg g JOIN prints p USING (capture_id, gram) WHERE g.capture_id = c.capture_id AND g.host = c.host) AS fingerprint
+           FROM cscores c LEFT JOIN status t USING (capture_id, host) WHERE coalesce(t.inf, true)),
+m AS (SELECT capture_id, 'profile' AS method, infected, profile AS hit, fingerprint AS other FROM judged
+      UNION ALL SELECT capture_id, 'fingerprint', infected, fingerprint, profile FROM judged)
+SELECT capture_id, method, count(*) FILTER (WHERE infected AND hit) AS tp, count(*) FILTER (WHERE NOT infected AND hit) AS fp,
+       count(*) FILTER (WHERE NOT infected AND NOT hit) AS tn, count(*) FILTER (WHERE infected AND NOT hit) AS fn,
+       count(*) FILTER (WHERE infected AND hit AND NOT other) AS only_here
+FROM m GROUP BY ALL"""
+
 SCORE_SEPARATION_REPORT_SQL = f"""WITH {_CLEAN}, {_SYMBOLS}, {_TOL_03}, {_CAPTURE_SCORES}
 SELECT capture_id, min(score) FILTER (WHERE infected) AS min_infected, max(score) FILTER (WHERE infected) AS max_infected,
        max(score) FILTER (WHERE NOT infected) AS max_benign,
