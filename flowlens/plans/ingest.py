@@ -39,6 +39,14 @@ def ingest_binetflows(spark: SparkSession, folder: str) -> DataFrame:
         "capture_id", F.col("capture_id").cast("int"))
 
 
+def load_flow_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load the flow CSV files of all captures under ``path`` into a canonical flow table, partitioned by capture."""
+    table = new_output(spark, "flow_csv")
+    ing.write_partitioned(ing.canonical_flows(ing.read_flow_csv(spark, path)), table, "capture_id")
+    return spark.read.parquet(table).select(*[c for _, c in ing.CANONICAL_FLOW], "is_background").withColumn(
+        "capture_id", F.col("capture_id").cast("int"))
+
+
 def parse_netflow(spark: SparkSession, folder: str) -> str:
     """Classify and parse every NetFlow text line in one pass; returns the folder written (by status)."""
     lines = tables.netflow_lines(spark, folder)

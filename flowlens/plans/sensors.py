@@ -18,6 +18,7 @@ from flowlens.operators import timeseries as ts
 from flowlens.operators.metrics import confusion_counts, with_metrics
 from flowlens.operators.sequences import sequence_windows, join_items
 from flowlens.sources import tables
+from flowlens.sources.ingest import read_sensor_csv
 
 ship_module(__name__)
 
@@ -63,15 +64,23 @@ def series_rows(spark: SparkSession, folder: str, sensors=ts.TANK_COLUMNS) -> Da
 
 def ingest_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Long labelled series table (partitioned by network) and the wide labelled form, both written."""
-    wide = labelled_readings(spark, folder)
-    longf = ts.to_long(wide)
-    root = new_output(spark, "sensor_readings")
-    longf.write.mode("overwrite").partitionBy("network_id").parquet(f"{root}/long")
+    return save_series(labelled_readings(spark, folder))
+
+
+def save_series(wide: DataFrame) -> DataFrame:
+    """Write labelled wide readings and their long form by network; returns the long form."""
+    root, spark = new_output(wide.sparkSession, "sensor_readings"), wide.sparkSession
     wide.write.mode("overwrite").partitionBy("network_id").parquet(f"{root}/wide")
+    ts.to_long(wide).write.mode("overwrite").partitionBy("network_id").parquet(f"{root}/long")
     return spark.read.parquet(f"{root}/long").select(
         "reading_id", "sensor", F.col("network_id").cast("int"), "source_file", "ts", "value", "attack")
 
 
+def load_sensor_csv(spark: SparkSession, path: str, windows: DataFrame) -> DataFrame:
+    """Load the sensor CSV files of all networks under ``path`` as one long series table, labelled by attack windows."""
+    return save_series(ts.labelled_wide(read_sensor_csv(spark, path), windows))
+
+
 def sensor_describe(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of every sensor per network and file."""
     longf = long_readings(spark, folder)
