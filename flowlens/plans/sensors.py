@@ -3,6 +3,7 @@ attacks with autoregressive residuals, PCA reconstruction error and SAX n-gram n
 
 from __future__ import annotations
 
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.small import broadcast_if_small
-from flowlens.functions.storage import new_output
+from flowlens.functions.storage import new_output, stored
 from flowlens.functions.workers import ship_module
 from flowlens.operators import stats as st
 from flowlens.operators import timeseries as ts
@@ -186,18 +187,18 @@ def sensor_sax_symbols(spark: SparkSession, folder: str) -> DataFrame:
                                            ts.sax_symbol("paa", SAX_ALPHABET).alias("symbol"))
 
 
-def _sax_series(spark: SparkSession, folder: str) -> DataFrame:
+def _sax_series(spark: SparkSession, folder: str, test_file: str) -> DataFrame:
     """Train and test series of every sensor, standardised by the deduplicated training series."""
     rows = series_rows(spark, folder, ts.SENSOR_COLUMNS).filter(
-        F.col("source_file").isin(ts.TRAIN_FILE, ts.TEST_FILE))
+        F.col("source_file").isin(ts.TRAIN_FILE, test_file))
     stats = ts.series_stats(rows.filter(F.col("source_file") == ts.TRAIN_FILE), SERIES)
     return ts.standardise(rows, stats, SERIES)
 
 
-def sensor_sax_detection(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_sax_detection(spark: SparkSession, folder: str, test_file: str = ts.TEST_FILE) -> DataFrame:
     """Test 3-grams of SAX symbols that never occur in the same sensor's training series."""
     keys = ["network_id", "sensor", "source_file"]
-    z = _sax_series(spark, folder).filter(F.col("z").isNotNull())
+    z = _sax_series(spark, folder, test_file).filter(F.col("z").isNotNull())
     pos = ts.with_positions(z, keys, length="n")
     sym = ts.paa(pos, keys, "z", SAX_SEGMENTS).withColumn(
         "_v", F.struct(ts.sax_symbol("paa", SAX_ALPHABET).alias("symbol"), "ts", "attack"))
@@ -207,7 +208,7 @@ def sensor_sax_detection(spark: SparkSession, folder: str) -> DataFrame:
         F.col("items")[0]["attack"].alias("attack"),
         join_items(F.transform("items", lambda v: v["symbol"]), "").alias("gram"))
     train = grams.filter(F.col("source_file") == ts.TRAIN_FILE).select(*SERIES, "gram").distinct()
-    test = grams.filter(F.col("source_file") == ts.TEST_FILE)
+    test = grams.filter(F.col("source_file") == test_file)
     known = train.withColumn("_known", F.lit(True))
     flagged = test.join(known, SERIES + ["gram"], "left").withColumn("alarm", F.col("_known").isNull())
     return flagged.select("network_id", "sensor", F.col("idx").cast("long"), "ts", "alarm", "attack")
@@ -278,10 +279,10 @@ def sax_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- autoregression
 
-def _train_test_series(spark: SparkSession, folder: str, sensors=ts.TANK_COLUMNS):
+def _train_test_series(spark: SparkSession, folder: str, sensors=ts.TANK_COLUMNS, test_file: str = ts.TEST_FILE):
     rows = series_rows(spark, folder, sensors)
     return (rows.filter(F.col("source_file") == ts.TRAIN_FILE),
-            rows.filter(F.col("source_file") == ts.TEST_FILE))
+            rows.filter(F.col("source_file") == test_file))
 
 
 def ar_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,8 +312,8 @@ def arma_order_selection(spark: SparkSession, folder: str) -> DataFrame:
                       (F.col("aic") - zero).alias("delta_zero"), best.alias("best"))
 
 
-def _ar_detection(spark: SparkSession, folder: str):
-    train, test = _train_test_series(spark, folder)
+def _ar_detection(spark: SparkSession, folder: str, test_file: str = ts.TEST_FILE):
+    train, test = _train_test_series(spark, folder, test_file=test_file)
     coefs = ts.fit_ar(train, SERIES, "t", "value", [2], SERIES_TYPES).cache()
     res = ts.ar_residuals(test, coefs, SERIES, "t", "value", 2)
     spread = res.groupBy(*SERIES).agg(F.stddev_pop("residual").alias("_sd"), F.avg("residual").alias("_mean"))
@@ -423,12 +424,12 @@ def pca_reconstruction_errors(spark: SparkSession, folder: str) -> DataFrame:
     return _residuals(spark, folder).select("reading_id", "network_id", "source_file", "residual")
 
 
-def sensor_pca_detection(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_pca_detection(spark: SparkSession, folder: str, test_file: str = ts.TEST_FILE) -> DataFrame:
     """Labelled-period readings whose residual exceeds 2x the training maximum or is below 0.5x its minimum."""
     res = _residuals(spark, folder).cache()
     bounds = res.filter(F.col("source_file") == ts.TRAIN_FILE).groupBy("network_id").agg(
         F.max("residual").alias("_hi"), F.min("residual").alias("_lo"))
-    test = res.filter(F.col("source_file") == ts.TEST_FILE).join(broadcast_if_small(bounds), "network_id", "left")
+    test = res.filter(F.col("source_file") == test_file).join(broadcast_if_small(bounds), "network_id", "left")
     alarm = (F.col("residual") > F.lit(PCA_HIGH) * F.col("_hi")) | (F.col("residual") < F.lit(PCA_LOW) * F.col("_lo"))
     return test.select("reading_id", "network_id", "ts", "residual",
                        F.coalesce(alarm, F.lit(False)).alias("alarm"), "attack")
@@ -454,6 +455,42 @@ def pca_training_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- detector comparison
 
+def alarm_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which any sensor of a network alarms, by detector: ``detector, network_id, source_file, ts``.
+
+    The AR, PCA and SAX detectors are run on the labelled and on the unlabelled period, each by itself.
+    """
+    found = [alarms.where("alarm").select(F.lit(name).alias("detector"), "network_id", F.lit(file).alias("source_file"), "ts")
+             for file in (ts.TEST_FILE, ts.UNLABELLED_FILE)
+             for name, alarms in (("ar", _ar_detection(spark, folder, file)[1]), ("pca", sensor_pca_detection(spark, folder, file)),
+                                  ("sax", sensor_sax_detection(spark, folder, file)))]
+    return stored(reduce(DataFrame.union, found).distinct(), "alarm-hours")
+
+
+def attack_detection_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether and how soon each detector raises an alarm in each known attack window, and how often in quiet hours.
+
+    Overlapping windows are judged one by one. quiet_share is the share of alarming hours among those readings
+    of the window's network and period that lie in no window.
+    """
+    period, files = ["network_id", "source_file"], [ts.TEST_FILE, ts.UNLABELLED_FILE]
+    alarms = alarm_hours(spark, folder)
+    windows = tables.attack_windows(spark, folder).where(F.col("source_file").isin(files))
+    hours = (tables.sensor_readings(spark, folder).where(F.col("source_file").isin(files))
+             .select(*period, ts.parse_hour("datetime").alias("ts")).distinct())
+    detectors = F.explode(F.array(*map(F.lit, ("ar", "pca", "sax")))).alias("detector")
+    quiet = ts.flag_in_intervals(hours, windows, period, "ts", "attacked").where("not attacked").select(*period, "ts", detectors)
+    shares = (quiet.join(alarms.withColumn("alarm", F.lit(1)), ["detector", *period, "ts"], "left").groupBy("detector", *period)
+              .agg(F.avg(F.coalesce("alarm", F.lit(0))).alias("quiet_share")))
+    hits = alarms.join(windows, period).where("ts between start_time and end_time").groupBy("window_id", "detector").agg(
+        F.count("*").alias("alarm_hours"), F.min("ts").alias("first_alarm"))
+    delay = (F.unix_micros("first_alarm") - F.unix_micros("start_time")) / 3.6e9
+    return (windows.select("window_id", *period, "start_time", detectors).join(hits, ["window_id", "detector"], "left")
+            .join(shares, ["detector", *period], "left")
+            .select("window_id", "detector", *period, F.coalesce("alarm_hours", F.lit(0)).alias("alarm_hours"), "first_alarm",
+                    delay.alias("delay_hours"), "quiet_share"))
+
+
 def sensor_detection_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts and accuracy, precision, recall and F1 of the AR, PCA and SAX detectors per network."""
     _, ar, _ = _ar_detection(spark, folder)
