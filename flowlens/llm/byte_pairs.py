@@ -6,7 +6,7 @@ the rank of every adjacent pair, so a merge looks up only the two pairs that it
 as its id, which is its rank, and a constant table gives the rank of two joined pieces by their ids.
 
 Words that recur in the corpus are folded once, and their ids are sent to the tasks that put texts
-together; a word that is not among them is folded where it stands. Both ways use the same fold.
+together; words that are not among them are folded there. Both ways use the same fold.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ from __future__ import annotations
 import base64
 import json
 import uuid
-from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.functions.storage import stored
 from flowlens.functions.workers import ship_module
 from flowlens.llm.workers import kept, portions
 
@@ -32,6 +34,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Cells of the rank table, and a number above every rank.
 CELLS = 1 << 17
 NO_RANK = 1 << 20
+#: Words of more characters are merged from a heap; and the bytes of text that are encoded together.
+LONG = 64
+PORTION = 8 << 20
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -97,97 +102,153 @@ def fold_merges(word: Column, table: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), size), start, merge, lambda s: s["ids"].cast("array<int>"))
 
 
-def splitter(pattern: str):
-    """A function that cuts a text into its words.
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a long word by the same merges, from a heap of its adjacent pairs; n log n steps for n bytes."""
+    after, before = [*range(1, len(word) + 1)], [*range(-1, len(word))]
 
-    A single space between two other characters always starts a word, so texts are first cut there, and
-    what lies between is split by the pattern once for each of its forms.
-    """
-    import regex
+    def pair(k: int) -> tuple[int, int, int] | None:
+        """Rank, place and end of the piece at k joined with the next."""
+        end = after[after[k]] if after[k] < len(word) else None
+        rank = ranks.get(word[k:end]) if end else None
+        return None if rank is None else (rank, k, end)
 
-    words, doubtful, known = regex.compile(pattern), regex.compile(r"\s\s|^\s|\s$"), {}
+    heap = [p for p in map(pair, range(len(word))) if p]
+    heapify(heap)
+    while heap:
+        found = heappop(heap)
+        k = found[1]
+        if after[k] is None or pair(k) != found:
+            continue  # a piece of this pair has been merged since
+        gone, end = after[k], found[2]
+        after[k], after[gone] = end, None
+        before[end] = k
+        for p in (pair(k), pair(before[k]) if k else None):
+            if p:
+                heappush(heap, p)
+    ids, k = [], 0
+    while k < len(word):
+        ids.append(ranks[word[k:after[k]]])
+        k = after[k]
+    return ids
 
-    def split(text: str) -> list[str]:
-        if doubtful.search(text):
-            return words.findall(text)
-        found = []
-        for k, chunk in enumerate(text.split(" ")):
-            chunk = " " + chunk if k else chunk
-            own = known.get(chunk)
-            if own is None:
-                if len(known) > 200_000:
-                    known.clear()
-                own = known[chunk] = tuple(words.findall(chunk))
-            found += own
-        return found
 
-    return split
+def gather(values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the given rows, one after the other, and the number of each; row k has values[starts[k]:starts[k + 1]]."""
+    lengths = starts[rows + 1] - starts[rows]
+    return values[np.repeat(starts[rows] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())], lengths
 
 
-def common_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
-    """The ``most`` most frequent words of up to 64 characters, of all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = kept("words", lambda: splitter(pattern), f"byte-pairs:{pattern}"), Counter()
+def bounds(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                              ["word", "n"])
 
-        for part in portions(batches):
-            for text in part.column("text").to_pylist():
-                counts.update(split(text))
-            if len(counts) > 300_000:
-                yield out()
-                counts.clear()
-        yield out()
+def split_words(texts: pa.Array, pattern: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of the texts, the number among them of each word in turn, and where each text ends.
 
-    counted = texts.mapInArrow(run, "word string, n long").where(F.length("word") <= 64).groupBy("word").agg(F.sum("n").alias("n"))
-    return counted.orderBy(F.desc("n"), "word").limit(most).select("word")
+    A space after another character starts a word, unless that is white space too. So texts are cut at such
+    spaces, and only the different chunks between them are split by the pattern.
+    """
+    import regex
 
+    find, blank = regex.compile(pattern).findall, regex.compile(r"\s$")
+    odd = pc.match_substring(texts, "\0")  # the mark for cuts; texts that hold it stay whole
+    cut = pc.split_pattern(pc.replace_substring(pc.if_else(odd, "", texts), " ", "\0 "), "\0")
+    sizes = pc.list_value_length(cut).to_numpy(zero_copy_only=False).astype(np.int64)
+    coded = cut.flatten().dictionary_encode()
+    chunks, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    joins = np.fromiter((bool(blank.search(c)) for c in chunks), bool, len(chunks))[codes]
+    joins[np.cumsum(sizes) - 1] = False
+    whole = texts.filter(odd).to_pylist()
+    codes[(np.cumsum(sizes) - sizes)[odd.to_numpy(zero_copy_only=False)]] = len(chunks) + np.arange(len(whole))
+    chunks += whole
+    if joins.any():
+        first = np.concatenate(([True], ~joins[:-1]))
+        places = np.flatnonzero(first)
+        runs, merged = np.diff(places, append=len(codes)), codes[places]
+        for k in np.flatnonzero(runs > 1).tolist():
+            merged[k] = len(chunks)
+            chunks.append("".join(chunks[c] for c in codes[places[k]:places[k] + runs[k]].tolist()))
+        sizes, codes = np.add.reduceat(first, np.cumsum(sizes) - sizes, dtype=np.int64), merged
+    words: dict[str, int] = {}
+    found = [find(c) for c in chunks]
+    flat = np.fromiter((words.setdefault(w, len(words)) for own in found for w in own), np.int64)
+    numbers, lengths = gather(flat, bounds(np.fromiter(map(len, found), np.int64, len(found))), codes)
+    return list(words), numbers, bounds(lengths)[np.cumsum(sizes)]
 
-def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN, most_common: int = 400_000) -> DataFrame:
+
+def common_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
+    """The most frequent words of up to ``LONG`` characters: as many of equal frequency or nearly so as fit in ``most``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in portions(batches, size=PORTION):
+            words, numbers, _ = split_words(part.column("text"), pattern)
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(np.bincount(numbers, minlength=len(words)))], ["word", "n"])
+
+    counted = texts.mapInArrow(run, "word string, n long").where(F.length("word") <= LONG).groupBy("word").agg(F.sum("n").alias("n"))
+    counted = stored(counted.select("word", F.floor(8 * F.log2("n")).alias("often")), "words")
+    sizes, least = counted.groupBy("often").count().orderBy(F.desc("often")).collect(), None
+    for size in sizes:
+        most -= size["count"]
+        if most < 0:
+            break
+        least = size["often"]
+    return counted.where(F.col("often") >= least if least is not None else F.lit(False)).select("word")
+
+
+def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN, most_common: int = 600_000) -> DataFrame:
     """Token ids of each text: doc_id and ids, as the vocabulary's own library gives them.
 
-    ``most_common`` words are folded in advance; it bounds what is sent to each task and changes no id.
-    A null text counts as empty and has no ids. Rows with a null or repeated id are encoded like any
-    other; other columns are left out.
+    Up to ``most_common`` words are folded in advance and sent to each task; it bounds memory and changes no
+    id. Other words are folded once for each few megabytes of text that hold them, and words of over ``LONG``
+    characters, on which a fold takes quadratic time, are merged from a heap. A null text counts as empty and
+    has no ids. Rows with a null or repeated id are encoded like any other; other columns are left out.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     table = rank_table(read_ranks(rank_file))
     folded = common_words(texts, pattern, most_common).repartition(spark.sparkContext.defaultParallelism).select(
         "word", bound(table, lambda t: fold_merges(F.col("word"), t)).alias("ids")).toArrow()
-    ids = folded["ids"].combine_chunks()
     version = uuid.uuid4().hex
-    known = spark.sparkContext.broadcast((folded["word"].to_pylist(), ids.flatten().to_numpy().astype(np.int32),
-                                          np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy())))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = kept("words", lambda: splitter(pattern), f"byte-pairs:{pattern}")
-        words, flat, starts = known.value
-        places = kept("byte-pairs:places", lambda: dict(zip(words, range(len(words)))), version)
-        for part in portions(batches):
-            rows = []
-            for text in part.column("text").to_pylist():
-                found = split(text)
-                at = np.fromiter((places.get(w, -1) for w in found), np.int64, len(found))
-                new = np.flatnonzero(at < 0)
-                rare = dict.fromkeys(found[k] for k in new.tolist())
-                order = dict(zip(rare, range(len(rare))))
-                lengths = np.where(at < 0, 1, starts[at + 1] - starts[at])
-                ends = np.cumsum(lengths)
-                own = np.repeat(starts[at] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-                out = flat[np.where(own < len(flat), own, 0)] if len(flat) else np.zeros(len(own), np.int32)
-                out[(ends - 1)[new]] = [-1 - order[found[k]] for k in new.tolist()]
-                rows.append((out, list(rare)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                 pa.array([r[1] for r in rows], pa.list_(pa.string()))], ["doc_id", "ids", "rare"])
-
-    joined = texts.mapInArrow(run, "doc_id long, ids array<int>, rare array<string>")
-    rare = bound(table, lambda t: F.transform("rare", lambda w: fold_merges(w, t)))
-    whole = bound(rare, lambda r: F.flatten(F.transform("ids", lambda k: F.when(k < 0, F.get(r, -1 - k)).otherwise(F.array(k)))))
-    return joined.select("doc_id", F.when(F.size("rare") == 0, F.col("ids")).otherwise(whole).alias("ids"))
+    known = spark.sparkContext.broadcast((folded["word"].combine_chunks(), folded["ids"].combine_chunks()))
+
+    def read_known() -> tuple[dict[str, int], np.ndarray, np.ndarray]:
+        words, ids = known.value
+        return ({w: k for k, w in enumerate(words.to_pylist())}, ids.flatten().to_numpy().astype(np.int64),
+                bounds(ids.value_lengths().to_numpy(zero_copy_only=False)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each few megabytes: ids of all texts, where each ends, and words to fold, -1 - k standing for the k-th."""
+        places, flat, starts = kept("byte-pairs:words", read_known, version)
+        for part in portions(batches, size=PORTION):
+            words, numbers, ends = split_words(part.column("text"), pattern)
+            new = [w for w in words if w not in places]
+            rare = [w for w in new if len(w) <= LONG]
+            ranks = kept("byte-pairs:ranks", lambda: read_ranks(rank_file), rank_file) if len(rare) < len(new) else {}
+            own = [merge_long(w.encode(), ranks) for w in new if len(w) > LONG]
+            at = dict(zip(rare, range(len(starts) - 1, len(starts) - 1 + len(rare))))
+            at |= dict(zip((w for w in new if len(w) > LONG), range(len(starts) - 1 + len(rare), len(starts) + len(new))))
+            values = np.concatenate([flat, -1 - np.arange(len(rare)), *own]).astype(np.int32)
+            rows = np.fromiter((places[w] if w in places else at[w] for w in words), np.int64, len(words))
+            upto = np.concatenate([starts, starts[-1] + np.cumsum([1] * len(rare) + [len(o) for o in own], dtype=np.int64)])
+            ids, lengths = gather(values, upto, rows[numbers])
+            columns = [part.column("doc_id"), pa.array(ids), pa.array(bounds(lengths)[ends]), pa.array(rare, pa.string())]
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(c)], c) for c in columns], ["doc_ids", "ids", "ends", "rare"])
+
+    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                doc_ids, ids, ends, folded = (batch.column(c)[k].values for c in range(4))
+                ids = ids.to_numpy()
+                # row 0 stands for an id itself, the others for the folded words
+                values = folded.flatten().to_numpy(zero_copy_only=False)
+                starts = np.concatenate(([0], 1 + bounds(folded.value_lengths().to_numpy(zero_copy_only=False))))
+                out, lengths = gather(np.concatenate(([0], values)).astype(np.int32), starts, np.where(ids < 0, -ids, 0))
+                out[(np.cumsum(lengths) - lengths)[ids >= 0]] = ids[ids >= 0]
+                upto = np.concatenate(([0], bounds(lengths)[ends.to_numpy()])).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([doc_ids, pa.ListArray.from_arrays(upto, out)], ["doc_id", "ids"])
+
+    parts = texts.mapInArrow(look_up, "doc_ids array<bigint>, ids array<int>, ends array<bigint>, rare array<string>")
+    parts = parts.select("doc_ids", "ids", "ends", bound(table, lambda t: F.transform("rare", lambda w: fold_merges(w, t))).alias("folded"))
+    return parts.mapInArrow(put_together, "doc_id long, ids array<int>")
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

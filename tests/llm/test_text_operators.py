@@ -97,13 +97,36 @@ def test_byte_pairs_agree_with_the_public_library(docs):
 
     ranks = byte_pairs.read_ranks(f"{VOCABULARIES}/byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    short = docs.where("doc_id <> 11")
-    found = OPERATORS["bytes"](short).select("doc_id", "ids", byte_pairs.decode(F.col("ids"), ranks).alias("raw")).collect()
+    found = OPERATORS["bytes"](docs).select("doc_id", "ids", byte_pairs.decode(F.col("ids"), ranks).alias("raw")).collect()
     for row in found:
-        text = TEXTS[row["doc_id"]] or ""
+        text = TEXTS[3 if row["doc_id"] is None else row["doc_id"]] or ""
         assert row["ids"] == library.encode_ordinary(text) and bytes(row["raw"]) == text.encode()
 
 
+def test_words_are_split_as_by_the_pattern():
+    import pyarrow as pa
+    import regex
+
+    rng = np.random.default_rng(3)
+    parts = [" ", " ", "  ", "\n", "\u00a0", "\0", "a", "bc", "'s", ".", "!!", "12", "é", "東", "\t "]
+    texts = ["", " ", *("".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(3000))]
+    words, numbers, ends = byte_pairs.split_words(pa.array(texts), byte_pairs.PATTERN)
+    found, begin = [words[k] for k in numbers], 0
+    for text, end in zip(texts, ends.tolist()):
+        assert found[begin:end] == regex.findall(byte_pairs.PATTERN, text)
+        begin = end
+
+
+def test_long_words_are_merged_in_time():
+    import tiktoken
+
+    ranks = byte_pairs.read_ranks(f"{VOCABULARIES}/byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for size, letters in ((100_000, "etaoinshr"), (3000, "ab"), (3000, "a"), (300, "東京é"), (1, "a")):
+        word = "".join(np.random.default_rng(size).choice(list(letters), size))
+        assert byte_pairs.merge_long(word.encode(), ranks) == library.encode_ordinary(word)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
@@ -130,7 +153,7 @@ def test_distinct_texts_that_share_an_id_all_stay(spark):
 def test_rule_spans_equal_leftmost_matches(docs):
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for row in private_data.private_spans(docs).where("doc_id is not null").collect():
-        text = TEXTS[row["doc_id"]] or ""
+        text = TEXTS[3 if row["doc_id"] is None else row["doc_id"]] or ""
         assert [(s["start"], s["end"]) for s in row["spans"] if s["kind"] == 0] == [m.span() for m in email.finditer(text)]
     kinds = {r["doc_id"]: [private_data.KINDS[s["kind"]] for s in r["spans"]] for r in private_data.private_spans(docs).collect()}
     assert kinds[9] == ["phone", "card", "ip"]
