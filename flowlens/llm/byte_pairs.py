@@ -5,8 +5,8 @@ the first pieces, and the adjacent pair of lowest rank is merged until no pair h
 the rank of every adjacent pair, so a merge looks up only the two pairs that it changes. A piece is held
 as its id, which is its rank, and a constant table gives the rank of two joined pieces by their ids.
 
-Words that recur in the corpus are folded once, and their ids are sent to the tasks that put texts
-together; words that are not among them are folded there. Both ways use the same fold.
+The words that occur most are folded once, and their ids are sent to the tasks that put texts together.
+Rare words and long ones get the same merges there, from a heap, which suits few words of any length better.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Cells of the rank table, and a number above every rank.
 CELLS = 1 << 17
 NO_RANK = 1 << 20
-#: Words of more characters are merged from a heap; and the bytes of text that are encoded together.
+#: Words of more characters are not folded, which takes time that grows with the square of their length.
 LONG = 64
-PORTION = 8 << 20
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -102,8 +102,8 @@ def fold_merges(word: Column, table: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), size), start, merge, lambda s: s["ids"].cast("array<int>"))
 
 
-def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of a long word by the same merges, from a heap of its adjacent pairs; n log n steps for n bytes."""
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a word by the same merges, from a heap of its adjacent pairs: n log n steps for n bytes."""
     after, before = [*range(1, len(word) + 1)], [*range(-1, len(word))]
 
     def pair(k: int) -> tuple[int, int, int] | None:
@@ -179,7 +179,7 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[list[str], np.ndarray, n
 def common_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
     """The most frequent words of up to ``LONG`` characters: as many of equal frequency or nearly so as fit in ``most``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches, size=PORTION):
+        for part in portions(batches):
             words, numbers, _ = split_words(part.column("text"), pattern)
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(np.bincount(numbers, minlength=len(words)))], ["word", "n"])
 
@@ -194,13 +194,13 @@ def common_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
     return counted.where(F.col("often") >= least if least is not None else F.lit(False)).select("word")
 
 
-def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN, most_common: int = 600_000) -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN, most_common: int = 400_000) -> DataFrame:
     """Token ids of each text: doc_id and ids, as the vocabulary's own library gives them.
 
-    Up to ``most_common`` words are folded in advance and sent to each task; it bounds memory and changes no
-    id. Other words are folded once for each few megabytes of text that hold them, and words of over ``LONG``
-    characters, on which a fold takes quadratic time, are merged from a heap. A null text counts as empty and
-    has no ids. Rows with a null or repeated id are encoded like any other; other columns are left out.
+    Up to ``most_common`` words are folded by Spark, each once, and sent to the tasks that put texts together;
+    it bounds memory and changes no id. Other words are merged there, once for each few megabytes of text that
+    hold them. A null text counts as empty and has no ids. Rows with a null or repeated id are encoded like any
+    other; other columns are left out.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -212,43 +212,25 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN, most_common:
 
     def read_known() -> tuple[dict[str, int], np.ndarray, np.ndarray]:
         words, ids = known.value
-        return ({w: k for k, w in enumerate(words.to_pylist())}, ids.flatten().to_numpy().astype(np.int64),
+        return ({w: k for k, w in enumerate(words.to_pylist())}, ids.flatten().to_numpy().astype(np.int32),
                 bounds(ids.value_lengths().to_numpy(zero_copy_only=False)))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each few megabytes: ids of all texts, where each ends, and words to fold, -1 - k standing for the k-th."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, flat, starts = kept("byte-pairs:words", read_known, version)
-        for part in portions(batches, size=PORTION):
+        ranks = kept("byte-pairs:ranks", lambda: read_ranks(rank_file), rank_file)
+        for part in portions(batches):
             words, numbers, ends = split_words(part.column("text"), pattern)
-            new = [w for w in words if w not in places]
-            rare = [w for w in new if len(w) <= LONG]
-            ranks = kept("byte-pairs:ranks", lambda: read_ranks(rank_file), rank_file) if len(rare) < len(new) else {}
-            own = [merge_long(w.encode(), ranks) for w in new if len(w) > LONG]
-            at = dict(zip(rare, range(len(starts) - 1, len(starts) - 1 + len(rare))))
-            at |= dict(zip((w for w in new if len(w) > LONG), range(len(starts) - 1 + len(rare), len(starts) + len(new))))
-            values = np.concatenate([flat, -1 - np.arange(len(rare)), *own]).astype(np.int32)
-            rows = np.fromiter((places[w] if w in places else at[w] for w in words), np.int64, len(words))
-            upto = np.concatenate([starts, starts[-1] + np.cumsum([1] * len(rare) + [len(o) for o in own], dtype=np.int64)])
+            rows = np.fromiter((places.get(w, -1) for w in words), np.int64, len(words))
+            new = np.flatnonzero(rows < 0)
+            own = [merge_word(words[k].encode(), ranks) for k in new.tolist()]
+            rows[new] = len(starts) - 1 + np.arange(len(new))
+            upto = np.concatenate([starts, starts[-1] + np.cumsum(np.fromiter(map(len, own), np.int64, len(own)))])
+            values = np.concatenate([flat, np.fromiter(chain.from_iterable(own), np.int32)])
             ids, lengths = gather(values, upto, rows[numbers])
-            columns = [part.column("doc_id"), pa.array(ids), pa.array(bounds(lengths)[ends]), pa.array(rare, pa.string())]
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(c)], c) for c in columns], ["doc_ids", "ids", "ends", "rare"])
-
-    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                doc_ids, ids, ends, folded = (batch.column(c)[k].values for c in range(4))
-                ids = ids.to_numpy()
-                # row 0 stands for an id itself, the others for the folded words
-                values = folded.flatten().to_numpy(zero_copy_only=False)
-                starts = np.concatenate(([0], 1 + bounds(folded.value_lengths().to_numpy(zero_copy_only=False))))
-                out, lengths = gather(np.concatenate(([0], values)).astype(np.int32), starts, np.where(ids < 0, -ids, 0))
-                out[(np.cumsum(lengths) - lengths)[ids >= 0]] = ids[ids >= 0]
-                upto = np.concatenate(([0], bounds(lengths)[ends.to_numpy()])).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([doc_ids, pa.ListArray.from_arrays(upto, out)], ["doc_id", "ids"])
-
-    parts = texts.mapInArrow(look_up, "doc_ids array<bigint>, ids array<int>, ends array<bigint>, rare array<string>")
-    parts = parts.select("doc_ids", "ids", "ends", bound(table, lambda t: F.transform("rare", lambda w: fold_merges(w, t))).alias("folded"))
-    return parts.mapInArrow(put_together, "doc_id long, ids array<int>")
+            ends = np.concatenate(([0], bounds(lengths)[ends])).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, ids)], ["doc_id", "ids"])
+
+    return texts.mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -124,7 +124,7 @@ def test_long_words_are_merged_in_time():
     library = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
     for size, letters in ((100_000, "etaoinshr"), (3000, "ab"), (3000, "a"), (300, "東京é"), (1, "a")):
         word = "".join(np.random.default_rng(size).choice(list(letters), size))
-        assert byte_pairs.merge_long(word.encode(), ranks) == library.encode_ordinary(word)
+        assert byte_pairs.merge_word(word.encode(), ranks) == library.encode_ordinary(word)
 
 
 def test_near_duplicates_equal_brute_force(spark):
