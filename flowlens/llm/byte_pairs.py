@@ -6,7 +6,7 @@ the rank of every adjacent pair, so a merge looks up only the two pairs that it
 as its id, which is its rank, and a constant table gives the rank of two joined pieces by their ids.
 
 The words that occur most are folded once, and their ids are sent to the tasks that put texts together.
-Rare words and long ones get the same merges there, from a heap, which suits few words of any length better.
+Rare words and long ones get the same merges there.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.storage import stored
 from flowlens.functions.workers import ship_module
+from flowlens.llm.columns import bound
 from flowlens.llm.workers import kept, portions
 
 ship_module(__name__)
@@ -65,11 +66,6 @@ def rank_table(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(table, separators=(",", ":"))), "bytes array<bigint>, pairs array<array<bigint>>")
 
 
-def bound(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def fold_merges(word: Column, table: Column) -> Column:
     """The ids of a word, by merging its bytes; ``table`` is a column of rank_table."""
     none = F.array().cast("array<bigint>")
@@ -103,7 +99,24 @@ def fold_merges(word: Column, table: Column) -> Column:
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of a word by the same merges, from a heap of its adjacent pairs: n log n steps for n bytes."""
+    """The ids of a word by the same merges as in a fold."""
+    if len(word) > LONG:
+        return merge_long(word, ranks)
+    pieces = [word[k:k + 1] for k in range(len(word))]
+    pairs = [ranks.get(word[k:k + 2], NO_RANK) for k in range(len(word) - 1)]
+    while pairs and (low := min(pairs)) < NO_RANK:
+        k = pairs.index(low)
+        new = pieces[k] = pieces[k] + pieces.pop(k + 1)
+        del pairs[k]
+        if k:
+            pairs[k - 1] = ranks.get(pieces[k - 1] + new, NO_RANK)
+        if k < len(pairs):
+            pairs[k] = ranks.get(new + pieces[k + 1], NO_RANK)
+    return [ranks[piece] for piece in pieces]
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a long word, from a heap of its adjacent pairs: n log n steps for n bytes."""
     after, before = [*range(1, len(word) + 1)], [*range(-1, len(word))]
 
     def pair(k: int) -> tuple[int, int, int] | None:
@@ -150,13 +163,13 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[list[str], np.ndarray, n
     """
     import regex
 
-    find, blank = regex.compile(pattern).findall, regex.compile(r"\s$")
+    find = regex.compile(pattern).findall
     odd = pc.match_substring(texts, "\0")  # the mark for cuts; texts that hold it stay whole
     cut = pc.split_pattern(pc.replace_substring(pc.if_else(odd, "", texts), " ", "\0 "), "\0")
     sizes = pc.list_value_length(cut).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = cut.flatten().dictionary_encode()
     chunks, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    joins = np.fromiter((bool(blank.search(c)) for c in chunks), bool, len(chunks))[codes]
+    joins = np.fromiter((c[-1:].isspace() for c in chunks), bool, len(chunks))[codes]
     joins[np.cumsum(sizes) - 1] = False
     whole = texts.filter(odd).to_pylist()
     codes[(np.cumsum(sizes) - sizes)[odd.to_numpy(zero_copy_only=False)]] = len(chunks) + np.arange(len(whole))
@@ -170,7 +183,8 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[list[str], np.ndarray, n
             chunks.append("".join(chunks[c] for c in codes[places[k]:places[k] + runs[k]].tolist()))
         sizes, codes = np.add.reduceat(first, np.cumsum(sizes) - sizes, dtype=np.int64), merged
     words: dict[str, int] = {}
-    found = [find(c) for c in chunks]
+    # letters alone, after a space or not, are a word to every pattern that is used with such vocabularies
+    found = [(c,) if c.removeprefix(" ").isalpha() else find(c) for c in chunks]
     flat = np.fromiter((words.setdefault(w, len(words)) for own in found for w in own), np.int64)
     numbers, lengths = gather(flat, bounds(np.fromiter(map(len, found), np.int64, len(found))), codes)
     return list(words), numbers, bounds(lengths)[np.cumsum(sizes)]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.storage import stored
+from flowlens.llm.columns import bound, running
 
 #: Kind: pattern, and a cheap condition without which it cannot match. A match starts where its first run
 #: of characters does or where the last match ended, and runs are possessive: long runs take linear time.
@@ -38,15 +39,12 @@ KINDS = (*RULES, "learned")
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``: an array of (start, end, value); places count characters from 0."""
-    gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values,
-                         lambda g, v: F.struct(F.length(g).alias("gap"), v.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
-    return F.aggregate(lengths, start, lambda s, x: F.struct(
-        (s["at"] + x["gap"] + F.length(x["value"])).alias("at"),
-        F.concat(s["found"], F.array(F.struct(
-            (s["at"] + x["gap"]).alias("start"), (s["at"] + x["gap"] + F.length(x["value"])).alias("end"),
-            x["value"].alias("value")))).alias("found")), lambda s: s["found"])
+    def place(values: Column) -> Column:
+        steps = F.zip_with(F.split(text, pattern, -1), values, lambda gap, v: F.length(gap) + F.length(v))
+        ends = running(F.slice(steps, F.lit(1), F.size(values)), lambda a, b: a + b)
+        return F.zip_with(values, ends, lambda v, end: F.struct((end - F.length(v)).alias("start"), end.alias("end"), v.alias("value")))
+
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
 
 def digits(value: Column) -> Column:
@@ -130,12 +128,15 @@ def private_spans(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; overlapping spans become one."""
     names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(F.array_sort(spans), start, lambda s, x: F.when(
-        x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["parts"].alias("parts"))).otherwise(
-        F.struct(x["end"].alias("at"), F.concat(s["parts"], F.array(
-            F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.get(names, x["kind"]))).alias("parts"))),
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+
+    def put_together(ordered: Column) -> Column:
+        # up to where the text is done before each span, and after the last
+        done = F.concat(F.array(F.lit(0)), running(F.transform(ordered, lambda s: s["end"]), F.greatest))
+        parts = F.zip_with(ordered, done, lambda s, at: F.when(
+            s["start"] >= at, F.concat(F.substring(text, at + 1, s["start"] - at), F.get(names, s["kind"]))))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(done, -1) + 1, F.length(text)))
+
+    return bound(F.array_sort(spans), put_together)
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -281,3 +282,26 @@ def test_losses_equal_exact_pair_counts(spark):
             shares = [(both[a, b] + 50 * (single[b] + 1) / (total + size)) / (before[a] + 50) for a, b in zip([0, *ids[k]], ids[k])]
             assert found[k][name] == pytest.approx(-np.mean(np.log(shares)), rel=1e-6)
     assert found[60]["n_tokens"] == found[61]["n_tokens"] == 0 and found[60]["score"] is None
+
+
+def test_many_numbers_take_linear_time(spark):
+    # made-up numbers, one of which passes as a payment card
+    text = "12 345 " * 200_000 + "card 4539578763621486, " + "67.8 " * 100_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    begin = time.monotonic()
+    row = private_data.private_spans(docs).first()
+    clean = private_data.redact_documents(docs).first().text
+    assert [text[s.start:s.end] for s in row.spans] == ["4539578763621486"] and clean == text.replace("4539578763621486", "<card>")
+    assert time.monotonic() - begin < 120
+
+
+def test_redaction_of_many_and_overlapping_spans(spark):
+    text, rng = "".join(chr(0x61 + k % 26) for k in range(3000)), np.random.default_rng(5)
+    spans = sorted((int(s), int(k), int(s + n)) for s, k, n in zip(rng.integers(0, 2900, 400), rng.integers(0, 5, 400), rng.integers(1, 30, 400)))
+    want, at = "", 0
+    for start, kind, end in spans:
+        if start >= at:
+            want += text[at:start] + f"<{private_data.KINDS[kind]}>"
+        at = max(at, end)
+    got = spark.createDataFrame([(text, spans)], f"text string, spans {private_data.SPAN}").select(private_data.redact(F.col("text"), F.col("spans")))
+    assert got.first()[0] == want + text[at:]
