@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.functions.storage import stored
 from flowlens.functions.workers import ship_module
 from flowlens.llm.workers import portions, split_words
 
@@ -180,17 +181,23 @@ def uncovered_spans(text: str, tags: np.ndarray, rules: list[tuple[int, str, int
 
 
 def train(docs: DataFrame, sample: int = 300, most_chars: int = 20_000) -> dict[str, np.ndarray] | None:
-    """A model from at most ``sample`` texts with a named secret or access key and as many of any kind.
+    """A model from at most ``sample`` different texts with a named secret or access key and as many of any kind.
 
-    The texts are those of the lowest hashes among texts of up to ``most_chars`` characters. None if no
-    text has such a secret.
+    The texts are those of the lowest hashes among texts of up to ``most_chars`` characters. The hashes are
+    found first, so that only the chosen texts are brought together. None if no text has such a secret.
     """
-    short = docs.where(F.length("text") <= most_chars).select("text")
     named = reduce(or_, [F.contains(F.lower("text"), F.lit(name)) for name in NAMES]) | F.contains("text", F.lit("AKIA"))
     known = named & F.col("text").rlike(f"(?i:{ASSIGN.pattern})|{ACCESS.pattern}")
-    lowest = [d.orderBy(F.xxhash64("text"), "text").limit(sample) for d in (short.where(known), short)]
-    with_secret, others = ([r["text"] for r in d.collect()] for d in lowest)
-    return fit([t for t in with_secret + others if t.strip()]) if with_secret else None
+    short = docs.where(F.length("text") <= most_chars).select("text", F.xxhash64("text").alias("hash"))
+    hashes = stored(short.groupBy("hash").agg(F.max(known).alias("known")), "text-hashes")
+    upto = [d.orderBy("hash").limit(sample).agg(F.max("hash")).first()[0] for d in (hashes.where("known"), hashes)]
+    if upto[0] is None:
+        return None
+    chosen = short.where(F.col("hash") <= max(upto)).join(F.broadcast(
+        hashes.where((F.col("known") & (F.col("hash") <= upto[0])) | (F.col("hash") <= upto[1]))), "hash")
+    rows = sorted(chosen.groupBy("hash", "known").agg(F.min("text").alias("text")).collect())
+    with_secret, others = ([r.text for r in rows if r.hash <= last and (r.known or k)] for k, last in enumerate(upto))
+    return fit([t for t in with_secret + others if t.strip()])
 
 
 def secrets(docs: DataFrame, model: dict[str, np.ndarray] | None) -> DataFrame:
