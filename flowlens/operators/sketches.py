@@ -143,8 +143,8 @@ def merge_summaries(parts: pd.DataFrame, k: int, item: str) -> pd.DataFrame:
     An item absent from a full summary (k counters) may still have occurred there up to that
     summary's minimum count, so it is charged that minimum as both count and error; a summary with
     free counters is exact. The k largest merged counts are kept; their sum never exceeds N, and any
-    shortfall is added to the smallest kept counter (count and error alike), so counts sum to N and
-    ``count - error <= true <= count`` still holds.
+    shortfall is spread over the smallest kept counters (count and error alike). So counts sum to N,
+    ``count - error <= true <= count`` still holds, and no count exceeds the true one by more than N / k.
     """
     if parts["part"].nunique() == 1:
         return parts[[item, "count", "error"]].assign(n=parts["n"].iloc[0])
@@ -159,11 +159,9 @@ def merge_summaries(parts: pd.DataFrame, k: int, item: str) -> pd.DataFrame:
     agg["count"] = agg["dc"] + total_charge
     agg["error"] = agg["de"] + total_charge
     agg = agg.sort_values(["count", item], ascending=[False, True]).head(k).reset_index(drop=True)
-    short = total_n - int(agg["count"].sum())
-    if short > 0 and len(agg):
-        low = agg.index[-1]
-        agg.loc[low, "count"] += short
-        agg.loc[low, "error"] += short
+    raised = fill_counters(agg["count"].to_numpy(), total_n)
+    agg["error"] += raised - agg["count"]
+    agg["count"] = raised
     return agg[[item, "count", "error"]].assign(n=total_n)
 
 

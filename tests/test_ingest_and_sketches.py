@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -59,7 +60,7 @@ def test_space_saving_merge_laws(spark):
             rows = [r for r in got if r.k == k]
             assert len(rows) <= k and sum(r["count"] for r in rows) == len(items)
             for r in rows:
-                assert r["count"] - r.error <= true[r.gram] <= r["count"]
+                assert r["count"] - r.error <= true[r.gram] <= r["count"] <= true[r.gram] + math.ceil(len(items) / k)
             for x, c in true.items():
                 if c > len(items) / k:
                     assert x in {r.gram for r in rows}
