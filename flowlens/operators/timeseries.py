@@ -417,20 +417,37 @@ def standardised_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("z", z)
 
 
+def _with_components(rows: DataFrame, prep: DataFrame, comps: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
+    """Rows without a null in a used column, with ``z`` and their key's ``components``."""
+    with_x = rows.withColumn("x", _array(cols)).join(broadcast_if_small(prep), key)
+    valid = with_x.filter(F.forall(F.arrays_zip("used", "x"), lambda e: ~e["used"] | e["x"].isNotNull()))
+    return standardised_rows(valid).join(broadcast_if_small(comps.select(key, "components")), key)
+
+
+def _dot(a: Column | str, b: Column | str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, t: acc + t)
+
+
 def pca_residuals(rows: DataFrame, prep: DataFrame, comps: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     """Squared norm of each standardised row minus that of its projection on the key's components.
 
     Rows with a null in a used column are dropped. Adds ``residual`` (clamped at 0 against rounding).
     """
-    with_x = rows.withColumn("x", _array(cols)).join(broadcast_if_small(prep), key)
-    valid = with_x.filter(F.forall(F.arrays_zip("used", "x"), lambda e: ~e["used"] | e["x"].isNotNull()))
-    z = standardised_rows(valid).join(broadcast_if_small(comps.select(key, "components")), key)
-    norm = F.aggregate(F.col("z"), F.lit(0.0), lambda acc, v: acc + v * v)
-    proj = F.aggregate(F.transform("components", lambda v: F.pow(F.aggregate(
-        F.zip_with("z", v, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t), 2)), F.lit(0.0),
-        lambda acc, t: acc + t)
-    return z.withColumn("residual", F.greatest(norm - proj, F.lit(0.0))).drop("x", "used", "mu", "sd", "z",
-                                                                              "components")
+    z = _with_components(rows, prep, comps, cols, key)
+    proj = F.aggregate(F.transform("components", lambda v: F.pow(_dot("z", v), 2)), F.lit(0.0), lambda acc, t: acc + t)
+    return z.withColumn("residual", F.greatest(_dot("z", "z") - proj, F.lit(0.0))).drop("x", "used", "mu", "sd", "z",
+                                                                                        "components")
+
+
+def pca_column_errors(rows: DataFrame, prep: DataFrame, comps: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
+    """Adds ``errors``: per column, the squared difference of its standardised value and its reconstruction.
+
+    A row's errors sum to its residual. Rows with a null in a used column are dropped.
+    """
+    z = _with_components(rows, prep, comps, cols, key)
+    scaled = F.transform("components", lambda v: F.transform(v, lambda x: x * _dot("z", v)))
+    left = F.aggregate(scaled, F.col("z"), lambda acc, part: F.zip_with(acc, part, lambda x, y: x - y))
+    return z.withColumn("errors", F.transform(left, lambda e: e * e)).drop("x", "used", "mu", "sd", "z", "components")
 
 
 # ----------------------------------------------------------------------------- ARMA by Hannan-Rissanen

@@ -393,7 +393,8 @@ def sensor_partial_autocorrelation(spark: SparkSession, folder: str) -> DataFram
 
 # ----------------------------------------------------------------------------- PCA
 
-def _pca(spark: SparkSession, folder: str):
+def pca_model(spark: SparkSession, folder: str):
+    """Labelled wide readings, and the PCA model of each network's clean ones as ``ts.pca_fit`` gives it."""
     wide = labelled_readings(spark, folder)
     train = wide.filter(F.col("source_file") == ts.TRAIN_FILE)
     prep, comps = ts.pca_fit(train, ts.SENSOR_COLUMNS, "network_id", PCA_COMPONENTS)
@@ -402,7 +403,7 @@ def _pca(spark: SparkSession, folder: str):
 
 def sensor_pca_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Explained variance ratio and running sum of each principal component per network."""
-    _, prep, comps = _pca(spark, folder)
+    _, prep, comps = pca_model(spark, folder)
     used = prep.select("network_id", F.size(F.filter("used", lambda u: u)).alias("_d"))
     joined = comps.join(used, "network_id")
     evs = F.slice(F.col("eigenvalues"), 1, F.col("_d"))
@@ -415,7 +416,7 @@ def sensor_pca_variance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _residuals(spark: SparkSession, folder: str) -> DataFrame:
-    wide, prep, comps = _pca(spark, folder)
+    wide, prep, comps = pca_model(spark, folder)
     return ts.pca_residuals(wide, prep, comps, ts.SENSOR_COLUMNS, "network_id")
 
 
@@ -437,7 +438,7 @@ def sensor_pca_detection(spark: SparkSession, folder: str, test_file: str = ts.T
 
 def pca_training_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Training readings without extreme residual (above mean + 3 std), standardised again by themselves."""
-    wide, prep, comps = _pca(spark, folder)
+    wide, prep, comps = pca_model(spark, folder)
     res = ts.pca_residuals(wide.filter(F.col("source_file") == ts.TRAIN_FILE), prep, comps,
                            ts.SENSOR_COLUMNS, "network_id")
     cut = res.groupBy("network_id").agg((F.avg("residual") + 3 * F.stddev_pop("residual")).alias("_cut"))
