@@ -29,6 +29,9 @@ ship_module(__name__)
 
 PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 
+#: A worker keeps the ids of so many parts of words, as different words share parts.
+PARTS_KEPT = 150_000
+
 RUN_COLUMNS = "run_length int, run_from long, run_upto long, per_sequence int, first_sequence long, first_offset long"
 
 
@@ -63,7 +66,7 @@ def word_ids(path: str) -> WordIds:
 
     def encode(words: list[str]) -> list[list[int]]:
         split = list(map(parts, words))
-        if len(known) > 500_000:
+        if len(known) > PARTS_KEPT:
             known.clear()
         new = [p for p in dict.fromkeys(chain.from_iterable(filter(None, split))) if p not in known]
         lines = [" ".join(new[k:k + 500]) for k in range(0, len(new), 500)]

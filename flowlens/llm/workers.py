@@ -23,6 +23,7 @@ def kept(key: str, make: Callable[[], Any], version: str = "") -> Any:
     """The object under ``key`` in this worker process, made on first use and again for another version."""
     holder = sys.modules.setdefault(HOLDER, types.ModuleType(HOLDER)).__dict__
     if holder.get(key, (None,))[0] != version:
+        holder.pop(key, None)  # its memory serves the new object
         holder[key] = (version, make())
     return holder[key][1]
 
