@@ -40,6 +40,16 @@ def test_errors_follow_the_definition():
     assert np.allclose(got, e[3:])
 
 
+@pytest.mark.parametrize("n", [1, 5, 64, 883])
+def test_feedback_is_solved_for_all_columns_at_once(n):
+    u, theta = np.random.default_rng(3).normal(size=(n, 3)), [0.6, -0.3, 0.2, 0.1]
+    want = np.zeros((n, 3))
+    for t in range(n):
+        want[t] = u[t] - sum(m * want[t - j] for j, m in enumerate(theta, 1) if t >= j)
+    assert np.allclose(ts.without_feedback(u, theta), want, rtol=1e-9, atol=1e-12)
+    assert np.allclose(ts.without_feedback(u[:, 0], theta), want[:, 0], rtol=1e-9, atol=1e-12)
+
+
 def test_arma_alarms_beat_plain_autoregression(spark, mid_dir):
     found = forecasts.arma_residual_detection(spark, mid_dir).cache()
     other = sensors.sensor_arma_detection(spark, mid_dir)
