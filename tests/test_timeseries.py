@@ -55,6 +55,15 @@ def test_pacf_matches_yule_walker_solution():
         assert abs(got[k] - want) < 1e-9
 
 
+def test_pacf_of_many_series_needs_no_group_per_series(spark):
+    given = {"a": [1.0, 0.5, 0.1], "b": [1.0, -0.3], "c": [None, None], None: [1.0, 0.2]}
+    rows = [(key, lag, r) for key, values in given.items() for lag, r in reversed(list(enumerate(values)))]
+    found = ts.pacf(spark.createDataFrame(rows, "k string, lag int, acf double"), ["k"], "k string")
+    assert "InPandas" in (plan := found._jdf.queryExecution().toString()) and "FlatMapGroups" not in plan
+    got = {(r.k, r.lag): r.pacf for r in found.collect()}
+    assert got == {(key, lag): v for key, values in given.items() for lag, v in enumerate(ts.durbin_levinson(values))}
+
+
 def test_moving_average_golden(spark):
     # 1, 2, 4, 8 with a window of 2 predicts 1.5 and 3
     df = spark.createDataFrame(_series([1, 2, 4, 8]), "k string, t long, v double")
