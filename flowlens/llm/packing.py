@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +33,25 @@ PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 #: A worker keeps the ids of so many parts of words, as different words share parts.
 PARTS_KEPT = 150_000
 
+#: The parts of lower-case text in the usual word tokenizers: endings, letters, single digits, and other signs.
+USUAL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+ENDINGS_AND_SIGNS = r"'s|'t|'re|'ve|'m|'ll|'d|[^\s\v\p{L}\p{N}]+"
+#: White space and Latin signs that stay single when lower-cased and are not composed with others.
+NOT_LATIN = r"[^\t-\r -~\x{a1}-\x{12f}\x{131}-\x{24f}]"
+
 RUN_COLUMNS = "run_length int, run_from long, run_upto long, per_sequence int, first_sequence long, first_offset long"
 
 
+def spaced(texts: pa.Array) -> pa.Array:
+    """Latin texts with A-Z in lower case and spaces around endings and signs; other texts as they are.
+
+    The usual parts of a text stay the same, but far fewer of its words are different.
+    """
+    lower = pc.ascii_lower(texts)
+    return pc.if_else(pc.match_substring_regex(texts, NOT_LATIN), texts,
+                      pc.replace_substring_regex(lower, ENDINGS_AND_SIGNS, r" \0 "))
+
+
 def word_ids(path: str) -> WordIds:
     """Token ids of words by the byte-pair tokenizer stored at ``path``, whose tokens mark the end of a part.
 
@@ -48,7 +65,8 @@ def word_ids(path: str) -> WordIds:
     whole, model = Tokenizer.from_file(path), Tokenizer.from_file(path)
     whole.encode_special_tokens = model.encode_special_tokens = True
     settings = json.loads(whole.to_str())
-    parts_of = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+    pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    parts_of = regex.compile(pattern).findall
     model.normalizer = None
     model.pre_tokenizer = pre_tokenizers.Sequence(
         [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -77,7 +95,7 @@ def word_ids(path: str) -> WordIds:
         return [next(rest).ids if s is None else known[s[0]] if len(s) == 1 else [i for p in s for i in known[p]]
                 for s in split]
 
-    return WordIds(encode)
+    return WordIds(encode, prepare=spaced if pattern == USUAL_PARTS else None)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -56,11 +56,12 @@ class WordIds:
 
     ``encode`` turns a list of words into a list of id lists. A full table keeps only the words that were
     met again since; one that was dropped is encoded again, so the limit bounds memory and changes no
-    result.
+    result. ``prepare`` may rewrite the texts first, in ways that keep their ids.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 500_000):
-        self.encode, self.limit = encode, limit
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 500_000,
+                 prepare: Callable[[pa.Array], pa.Array] | None = None):
+        self.encode, self.limit, self.prepare = encode, limit, prepare
         self.rows: dict[str, int] = {}
         self.ids, self.starts, self.met = np.empty(0, np.int32), np.zeros(1, np.int64), np.empty(0, np.int32)
 
@@ -93,7 +94,7 @@ class WordIds:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
-        words, places, ends = split_words(texts)
+        words, places, ends = split_words(self.prepare(texts) if self.prepare else texts)
         self.learn(words)
         rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
         self.met[rows] += 1

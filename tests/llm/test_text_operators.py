@@ -93,6 +93,25 @@ def test_word_ids_equal_those_of_the_whole_tokenizer():
     assert encode(words) == encode(words) == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
 
 
+def test_texts_keep_their_ids_and_share_words():
+    from tokenizers import Tokenizer
+
+    path = f"{VOCABULARIES}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    rng = np.random.default_rng(5)
+    parts = ["a", "Bc", "'s", "'S", "'", "t", "ll", "!", "...", "12", " ", "\n", "\v", "\x1c", "\u0130", "<|endoftext|>", "\u00e9", "\u00bd", "\u00bf"]
+    texts = ["", " ", *(f"x{chr(k)}!'s {chr(k)}'Sy" for k in range(1, 0x250)),
+             *("".join(rng.choice(parts + ["\u0301", "\u6771"] * (k % 2), rng.integers(1, 12))) for k in range(3000))]
+    ids, ends = packing.word_ids(path).of(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, ends[:-1])]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+    words = packing.word_ids(path)
+    words.of(pa.array(["Word, word. (WORD) word's"]))
+    assert len(words.rows) <= 7
+
+
 def test_byte_pairs_agree_with_the_public_library(docs):
     import tiktoken
 
