Detectors are trained once for both periods (attack_detection_delay)

Symptom: attack_detection_delay shuffled hundreds of MB for 44,122 sensor readings, and its plans alone filled the driver.
Evidence: the AR, PCA and SAX detectors ran once per period, each from the readings table on, and SAX shuffled every value of a series for positions, segments, windows and the comparison of 3-grams.
Fix: both periods are judged in one run per detector, AR and SAX share the stored hourly series, and the hours of one sensor stay together from step to step. No new table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2294 -> 857 s, shuffle 7.23 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.05 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 269 -> 470 MB; at 6 GB of input CPU 10817 -> 3042 s, shuffle 43.87 -> 8.08 GB, spill 10.78 -> 2.59 GB, read 11.78 -> 6.45 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 3004 -> 827 s, shuffle 7.23 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.05 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 269 -> 470 MB.

@@ -13,6 +13,9 @@ axis is cut into fixed-width blocks and windows run per ``(key, block)``:
    only the small table moves; rows near a block's end complete their windows from it.
 
 No task ever holds more than one block of one key, whatever the skew.
+
+Where keys are known to be short, such as the hours of one sensor, ``block_size=None`` makes each key a single
+block. Then there is no block table to join, and later steps on the same keys need no further shuffle.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def _window(keys: Sequence[str]) -> Window:
 
 
 def sequence_windows(df: DataFrame, keys: Sequence[str], order: str, value: str, n: int,
-                     block_size: int = DEFAULT_BLOCK, min_len: int | None = None) -> DataFrame:
+                     block_size: int | None = DEFAULT_BLOCK, min_len: int | None = None) -> DataFrame:
     """Every window of ``n`` consecutive values of each key's sequence (step 1, no padding).
 
     With ``min_len`` below n, windows near the end of a sequence are kept while they hold at least
@@ -45,6 +48,17 @@ def sequence_windows(df: DataFrame, keys: Sequence[str], order: str, value: str,
     the order values of the window's first and last rows. Sequences shorter than n give no rows.
     """
     keys = list(keys)
+    if not block_size:
+        w = _window(keys).orderBy("_ord")
+        rows = df.select(*keys, F.col(order).alias("_ord"), F.col(value).alias("_val")).select(
+            *keys, "_ord", (F.row_number().over(w) - 1).cast("long").alias("pos"),
+            F.count(F.lit(1)).over(_window(keys)).alias("_cnt"),
+            F.array(F.col("_val"), *[F.lead("_val", i).over(w) for i in range(1, n)]).alias("_vals"),
+            F.array(F.col("_ord"), *[F.lead("_ord", i).over(w) for i in range(1, n)]).alias("_ords"))
+        size = F.least(F.lit(n), F.col("_cnt") - F.col("pos")).cast("int")
+        return rows.dropna(subset=[*keys, "_ord"]).filter(size >= (n if min_len is None else min_len)).select(
+            *keys, "pos", F.col("_ord").alias("first_order"), F.element_at("_ords", size).alias("last_order"),
+            F.slice("_vals", F.lit(1), size).alias("items"))
     part = keys + ["_blk"]
     base = df.select(*keys, F.col(order).alias("_ord"), F.col(value).alias("_val")).withColumn(
         "_blk", F.floor(F.col("_ord") / F.lit(block_size)).cast("long"))
@@ -86,7 +100,7 @@ def sequence_windows(df: DataFrame, keys: Sequence[str], order: str, value: str,
                       F.element_at("_orders", -1).alias("last_order"), "items")
 
 
-def sequence_positions(df: DataFrame, keys: Sequence[str], order: str, block_size: int = DEFAULT_BLOCK,
+def sequence_positions(df: DataFrame, keys: Sequence[str], order: str, block_size: int | None = DEFAULT_BLOCK,
                        length: str | None = None) -> DataFrame:
     """Adds ``pos``, the 0-based position of each row in its key's sequence, without a per-key task.
 
@@ -94,6 +108,11 @@ def sequence_positions(df: DataFrame, keys: Sequence[str], order: str, block_siz
     ``length``, also adds that column holding the number of rows of the key.
     """
     keys = list(keys)
+    if not block_size:
+        ranked = df.withColumn("pos", (F.row_number().over(_window(keys).orderBy(order)) - 1).cast("long"))
+        if length:
+            ranked = ranked.withColumn(length, F.count(F.lit(1)).over(_window(keys)))
+        return ranked.dropna(subset=[*keys, order])
     part = keys + ["_blk"]
     base = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)).cast("long"))
     w = Window.partitionBy(*part).orderBy(order)

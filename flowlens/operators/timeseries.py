@@ -1,8 +1,8 @@
 """Sensor time series: labelling, long form, ordered series, autoregression, SAX and PCA residuals.
 
 Every operator takes key columns, so that all series of all networks are processed in one job.
-Work that needs a whole series in order (lags, moving windows, n-grams) uses the blocked windows of
-``flowlens.operators.sequences``, so no task holds more than one block of one series. Numerical
+Work that needs a whole series in order (lags, moving windows, n-grams) uses the windows of
+``flowlens.operators.sequences``. A series is the hours of one sensor, so it is short. Numerical
 solves that need a small dense matrix (least squares, Durbin-Levinson, eigen-decomposition) run on
 aggregated moments, one small group per series or network, in Python workers.
 """
@@ -107,8 +107,8 @@ def dedupe_hours(longf: DataFrame) -> DataFrame:
 def with_positions(series: DataFrame, keys: Sequence[str], length: str | None = None) -> DataFrame:
     """Adds ``t`` (epoch seconds of ts) and ``idx``, the 0-based position in ts order within keys,
     and with ``length`` the series length under that name."""
-    timed = series.withColumn("t", F.unix_seconds("ts"))
-    return sequence_positions(timed, list(keys), "t", length=length).withColumnRenamed("pos", "idx")
+    placed = sequence_positions(series, list(keys), "ts", block_size=None, length=length)
+    return placed.withColumn("t", F.unix_seconds("ts")).withColumnRenamed("pos", "idx")
 
 
 # ----------------------------------------------------------------------------- standardisation

@@ -3,6 +3,7 @@ attacks with autoregressive residuals, PCA reconstruction error and SAX n-gram n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from statistics import NormalDist
 
@@ -187,31 +188,37 @@ def sensor_sax_symbols(spark: SparkSession, folder: str) -> DataFrame:
                                            ts.sax_symbol("paa", SAX_ALPHABET).alias("symbol"))
 
 
-def _sax_series(spark: SparkSession, folder: str, test_file: str) -> DataFrame:
+def _sax_series(spark: SparkSession, folder: str, test_files: Sequence[str], series: DataFrame | None = None) -> DataFrame:
     """Train and test series of every sensor, standardised by the deduplicated training series."""
-    rows = series_rows(spark, folder, ts.SENSOR_COLUMNS).filter(
-        F.col("source_file").isin(ts.TRAIN_FILE, test_file))
+    rows = (series_rows(spark, folder, ts.SENSOR_COLUMNS) if series is None else series).filter(
+        F.col("source_file").isin(ts.TRAIN_FILE, *test_files))
     stats = ts.series_stats(rows.filter(F.col("source_file") == ts.TRAIN_FILE), SERIES)
     return ts.standardise(rows, stats, SERIES)
 
 
-def sensor_sax_detection(spark: SparkSession, folder: str, test_file: str = ts.TEST_FILE) -> DataFrame:
-    """Test 3-grams of SAX symbols that never occur in the same sensor's training series."""
-    keys = ["network_id", "sensor", "source_file"]
-    z = _sax_series(spark, folder, test_file).filter(F.col("z").isNotNull())
+def sensor_sax_detection(spark: SparkSession, folder: str, test_files: Sequence[str] = (),
+                         series: DataFrame | None = None) -> DataFrame:
+    """Test 3-grams of SAX symbols that never occur in the same sensor's training series.
+
+    With ``test_files``, each of those periods is judged by itself, and the rows also hold ``source_file``.
+    ``series`` are the ``series_rows`` of all sensors, if they are at hand.
+    """
+    keys, periods = ["network_id", "sensor", "source_file"], test_files or [ts.TEST_FILE]
+    z = _sax_series(spark, folder, periods, series).filter(F.col("z").isNotNull())
     pos = ts.with_positions(z, keys, length="n")
     sym = ts.paa(pos, keys, "z", SAX_SEGMENTS).withColumn(
         "_v", F.struct(ts.sax_symbol("paa", SAX_ALPHABET).alias("symbol"), "ts", "attack"))
-    # each window carries its first row's time and attack flag, so no join back to the rows is needed
-    grams = sequence_windows(sym, keys, "idx", "_v", SAX_GRAM).select(
+    # each window carries its first row's time and attack flag, so no join back to the rows is needed; windows and
+    # their comparison with the training period need only one shuffle, as both stay within a sensor
+    grams = sequence_windows(sym.select(*keys, "idx", "_v").repartition(*SERIES), keys, "idx", "_v", SAX_GRAM, block_size=None).select(
         *keys, F.col("first_order").alias("idx"), F.col("items")[0]["ts"].alias("ts"),
         F.col("items")[0]["attack"].alias("attack"),
         join_items(F.transform("items", lambda v: v["symbol"]), "").alias("gram"))
-    train = grams.filter(F.col("source_file") == ts.TRAIN_FILE).select(*SERIES, "gram").distinct()
-    test = grams.filter(F.col("source_file") == test_file)
-    known = train.withColumn("_known", F.lit(True))
-    flagged = test.join(known, SERIES + ["gram"], "left").withColumn("alarm", F.col("_known").isNull())
-    return flagged.select("network_id", "sensor", F.col("idx").cast("long"), "ts", "alarm", "attack")
+    # at most SAX_ALPHABET ** SAX_GRAM texts a sensor
+    known = F.collect_set(F.when(F.col("source_file") == ts.TRAIN_FILE, F.col("gram"))).over(Window.partitionBy(*SERIES))
+    flagged = grams.withColumn("alarm", ~F.array_contains(known, F.col("gram"))).filter(F.col("source_file").isin(*periods))
+    return flagged.select("network_id", "sensor", F.col("idx").cast("long"), "ts", "alarm", "attack",
+                          *(["source_file"] if test_files else []))
 
 
 def _search_series(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -279,10 +286,11 @@ def sax_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- autoregression
 
-def _train_test_series(spark: SparkSession, folder: str, sensors=ts.TANK_COLUMNS, test_file: str = ts.TEST_FILE):
-    rows = series_rows(spark, folder, sensors)
+def _train_test_series(spark: SparkSession, folder: str, sensors=ts.TANK_COLUMNS, test_files: Sequence[str] = (ts.TEST_FILE,),
+                       series: DataFrame | None = None):
+    rows = series_rows(spark, folder, sensors) if series is None else series.filter(F.col("sensor").isin(list(sensors)))
     return (rows.filter(F.col("source_file") == ts.TRAIN_FILE),
-            rows.filter(F.col("source_file") == test_file))
+            rows.filter(F.col("source_file").isin(*test_files)))
 
 
 def ar_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,15 +320,18 @@ def arma_order_selection(spark: SparkSession, folder: str) -> DataFrame:
                       (F.col("aic") - zero).alias("delta_zero"), best.alias("best"))
 
 
-def _ar_detection(spark: SparkSession, folder: str, test_file: str = ts.TEST_FILE):
-    train, test = _train_test_series(spark, folder, test_file=test_file)
+def _ar_detection(spark: SparkSession, folder: str, test_files: Sequence[str] = (ts.TEST_FILE,), series: DataFrame | None = None):
+    """AR(2) fits, the residuals and alarms of each test period by itself, and the test series."""
+    keys = [*SERIES, "source_file"]
+    train, test = _train_test_series(spark, folder, test_files=test_files, series=series)
     coefs = ts.fit_ar(train, SERIES, "t", "value", [2], SERIES_TYPES).cache()
-    res = ts.ar_residuals(test, coefs, SERIES, "t", "value", 2)
-    spread = res.groupBy(*SERIES).agg(F.stddev_pop("residual").alias("_sd"), F.avg("residual").alias("_mean"))
-    res = res.join(broadcast_if_small(spread), SERIES).withColumn(
+    per_file = coefs.withColumn("source_file", F.explode(F.array(*map(F.lit, test_files))))
+    res = ts.ar_residuals(test, per_file, keys, "t", "value", 2)
+    spread = res.groupBy(*keys).agg(F.stddev_pop("residual").alias("_sd"), F.avg("residual").alias("_mean"))
+    res = res.join(broadcast_if_small(spread), keys).withColumn(
         "alarm", F.col("residual") > F.lit(ALARM_SIGMAS) * F.col("_sd"))
-    labels = test.select(*SERIES, F.col("t").alias("last_order"), "ts", "attack")
-    out = res.join(labels, SERIES + ["last_order"])
+    labels = test.select(*keys, F.col("t").alias("last_order"), "ts", "attack")
+    out = res.join(labels, keys + ["last_order"])
     return coefs, out, test
 
 
@@ -425,15 +436,18 @@ def pca_reconstruction_errors(spark: SparkSession, folder: str) -> DataFrame:
     return _residuals(spark, folder).select("reading_id", "network_id", "source_file", "residual")
 
 
-def sensor_pca_detection(spark: SparkSession, folder: str, test_file: str = ts.TEST_FILE) -> DataFrame:
-    """Labelled-period readings whose residual exceeds 2x the training maximum or is below 0.5x its minimum."""
+def sensor_pca_detection(spark: SparkSession, folder: str, test_files: Sequence[str] = ()) -> DataFrame:
+    """Labelled-period readings whose residual exceeds 2x the training maximum or is below 0.5x its minimum.
+
+    With ``test_files``, the readings of those periods are judged, and the rows also hold ``source_file``.
+    """
     res = _residuals(spark, folder).cache()
     bounds = res.filter(F.col("source_file") == ts.TRAIN_FILE).groupBy("network_id").agg(
         F.max("residual").alias("_hi"), F.min("residual").alias("_lo"))
-    test = res.filter(F.col("source_file") == test_file).join(broadcast_if_small(bounds), "network_id", "left")
+    test = res.filter(F.col("source_file").isin(*(test_files or [ts.TEST_FILE]))).join(broadcast_if_small(bounds), "network_id", "left")
     alarm = (F.col("residual") > F.lit(PCA_HIGH) * F.col("_hi")) | (F.col("residual") < F.lit(PCA_LOW) * F.col("_lo"))
     return test.select("reading_id", "network_id", "ts", "residual",
-                       F.coalesce(alarm, F.lit(False)).alias("alarm"), "attack")
+                       F.coalesce(alarm, F.lit(False)).alias("alarm"), "attack", *(["source_file"] if test_files else []))
 
 
 def pca_training_cleanup(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,12 +473,14 @@ def pca_training_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 def alarm_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Hours in which any sensor of a network alarms, by detector: ``detector, network_id, source_file, ts``.
 
-    The AR, PCA and SAX detectors are run on the labelled and on the unlabelled period, each by itself.
+    The AR, PCA and SAX detectors judge the labelled and the unlabelled period, each by itself. They are trained
+    once for both, and AR and SAX share the stored hourly series.
     """
-    found = [alarms.where("alarm").select(F.lit(name).alias("detector"), "network_id", F.lit(file).alias("source_file"), "ts")
-             for file in (ts.TEST_FILE, ts.UNLABELLED_FILE)
-             for name, alarms in (("ar", _ar_detection(spark, folder, file)[1]), ("pca", sensor_pca_detection(spark, folder, file)),
-                                  ("sax", sensor_sax_detection(spark, folder, file)))]
+    files = [ts.TEST_FILE, ts.UNLABELLED_FILE]
+    series = stored(series_rows(spark, folder, ts.SENSOR_COLUMNS).drop("reading_id"), "sensor-series")
+    found = [alarms.where("alarm").select(F.lit(name).alias("detector"), "network_id", "source_file", "ts")
+             for name, alarms in (("ar", _ar_detection(spark, folder, files, series)[1]), ("pca", sensor_pca_detection(spark, folder, files)),
+                                  ("sax", sensor_sax_detection(spark, folder, files, series)))]
     return stored(reduce(DataFrame.union, found).distinct(), "alarm-hours")
 
 
