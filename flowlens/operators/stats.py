Distinct values are counted as narrow rows (column_cardinality)

Symptom: column_cardinality filled the memory of its tasks and spilled to disk.
Evidence: counting 15 columns in one aggregation made Spark hold a row as wide as the table for each distinct value.
Fix: each value is a row of its own, with the place of its column, and is grouped before the distinct values are counted.
Effect: at 1 GB of input CPU 1034 -> 499 s, shuffle 0.62 -> 0.92 GB, spill 1.08 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 70 -> 33 s, peak JVM execution memory of a task 885 -> 738 MB; at 6 GB of input CPU 3859 -> 2744 s, shuffle 4.07 -> 4.36 GB, spill 6.79 -> 2.97 GB, read 4.21 -> 4.21 GB, longest task 69 -> 52 s, peak JVM execution memory of a task 2248 -> 919 MB; with hot keys, at 1 GB of input CPU 1173 -> 537 s, shuffle 0.61 -> 0.89 GB, spill 1.06 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 77 -> 40 s, peak JVM execution memory of a task 885 -> 738 MB.

@@ -3,36 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, LongType, TimestampType
 
 
-def _norm_value(df: DataFrame, col: str):
-    """Distinct-counting form of a column: doubles compared by value (-0.0 equals 0.0)."""
-    dtype = df.schema[col].dataType
-    c = F.col(col)
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return F.when(c == 0, F.lit(0.0)).otherwise(c)
-    return c
+# One of these holds a cell's value, by the type of its column.
+CELL_TYPES = {"text": "string", "whole": "bigint", "real": "double"}
+
+
+def _cell(df: DataFrame, col: str) -> Column:
+    """The column's value under one of ``CELL_TYPES``, without loss; the others are null."""
+    dtype, value = df.schema[col].dataType, F.col(col)
+    if isinstance(dtype, TimestampType):
+        dtype, value = LongType(), F.unix_micros(col)
+    kind = "real" if isinstance(dtype, (DoubleType, FloatType)) else "whole" if isinstance(dtype, IntegralType) else "text"
+    return F.struct(*[(value if k == kind else F.lit(None)).cast(t).alias(k) for k, t in CELL_TYPES.items()])
 
 
 def column_cardinality(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Distinct non-null values and null cells of each column per group: ``by + [column, distinct, nulls]``.
 
-    One aggregation over the table; Spark expands the distinct counts so each column's values are
-    counted in their own partial aggregation.
+    The different values of a column are grouped as narrow rows, one value each. Several distinct counts in one
+    aggregation would instead hold a row as wide as the table for each value.
     """
-    aggs = []
-    for c in cols:
-        aggs.append(F.count_distinct(_norm_value(df, c)).alias(f"d__{c}"))
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n__{c}"))
-    wide = df.groupBy(*by).agg(*aggs)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"d__{c}").alias("distinct"), F.col(f"n__{c}").alias("nulls"))
-        for c in cols]))
-    return wide.select(*by, stack.alias("s")).select(*by, "s.column", "s.distinct", "s.nulls")
+    cells = df.select(*by, F.posexplode(F.array(*[_cell(df, c) for c in cols])).alias("_place", "_cell")).select(*by, "_place", "_cell.*")
+    values = cells.groupBy(*by, "_place", *CELL_TYPES).agg(F.count(F.lit(1)).alias("_n"))
+    missing = reduce(and_, (F.col(k).isNull() for k in CELL_TYPES))
+    counts = values.groupBy(*by, "_place").agg(
+        F.count_if(~missing).alias("distinct"), F.sum(F.when(missing, F.col("_n")).otherwise(0)).alias("nulls"))
+    return counts.select(*by, F.get(F.array(*map(F.lit, cols)), F.col("_place")).alias("column"), "distinct", "nulls")
 
 
 def value_counts(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
