AR residuals bring time and attack flag along (attack_detection_delay)

Symptom: after both periods were judged together, one task of attack_detection_delay held more memory than before, 109 MB against 84 MB.
Evidence: the AR detector joined its residuals with the same series again, only for the time and the attack flag of each point.
Fix: the windows carry these columns, so that join and its shuffles are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2294 -> 857 s, shuffle 7.23 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.05 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 269 -> 470 MB; at 6 GB of input CPU 10817 -> 3042 s, shuffle 43.87 -> 8.08 GB, spill 10.78 -> 2.59 GB, read 11.78 -> 6.45 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 3004 -> 827 s, shuffle 7.23 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.05 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 269 -> 470 MB.

@@ -230,23 +230,25 @@ def fit_ar(series: DataFrame, keys: Sequence[str], order: str, value: str, order
 
 
 def ar_residuals(series: DataFrame, coefs: DataFrame, keys: Sequence[str], order: str, value: str,
-                 p: int) -> DataFrame:
+                 p: int, carry: Sequence[str] = ()) -> DataFrame:
     """One-step AR(p) predictions from each point's own p predecessors: adds residual = x_t - prediction.
 
     Returns ``keys + [first_order, last_order, actual, prediction, residual]``; last_order is the
-    predicted point's order value.
+    predicted point's order value. ``carry`` names further columns to keep of that point.
     """
     keys = list(keys)
-    wins = sequence_windows(series, keys, order, value, p + 1)
+    points = series.withColumn("_point", F.struct(F.col(value).alias("_y"), *carry))
+    wins = sequence_windows(points, keys, order, "_point", p + 1, block_size=None)
     wide = coefs.filter(F.col("p") == p).groupBy(*keys).agg(
         *[F.max(F.when(F.col("j") == j, F.col("coef"))).alias(f"_a{j}") for j in range(p + 1)])
     joined = wins.join(broadcast_if_small(wide), keys)
     pred = F.col("_a0")
     for j in range(1, p + 1):
-        pred = pred + F.col(f"_a{j}") * F.get(F.col("items"), p - j)
-    actual = F.get(F.col("items"), p)
+        pred = pred + F.col(f"_a{j}") * F.get(F.col("items"), p - j)["_y"]
+    last = F.get(F.col("items"), p)
+    actual = last["_y"]
     return joined.select(*keys, "first_order", "last_order", actual.alias("actual"), pred.alias("prediction"),
-                         (actual - pred).alias("residual"))
+                         (actual - pred).alias("residual"), *[last[c].alias(c) for c in carry])
 
 
 def ar_order_quality(series: DataFrame, keys: Sequence[str], order: str, value: str, most: int, key_types: str,

@@ -326,12 +326,10 @@ def _ar_detection(spark: SparkSession, folder: str, test_files: Sequence[str] =
     train, test = _train_test_series(spark, folder, test_files=test_files, series=series)
     coefs = ts.fit_ar(train, SERIES, "t", "value", [2], SERIES_TYPES).cache()
     per_file = coefs.withColumn("source_file", F.explode(F.array(*map(F.lit, test_files))))
-    res = ts.ar_residuals(test, per_file, keys, "t", "value", 2)
+    res = ts.ar_residuals(test, per_file, keys, "t", "value", 2, carry=["ts", "attack"])
     spread = res.groupBy(*keys).agg(F.stddev_pop("residual").alias("_sd"), F.avg("residual").alias("_mean"))
-    res = res.join(broadcast_if_small(spread), keys).withColumn(
+    out = res.join(broadcast_if_small(spread), keys).withColumn(
         "alarm", F.col("residual") > F.lit(ALARM_SIGMAS) * F.col("_sd"))
-    labels = test.select(*keys, F.col("t").alias("last_order"), "ts", "attack")
-    out = res.join(labels, keys + ["last_order"])
     return coefs, out, test
 
 

@@ -54,3 +54,10 @@ def test_symbols_of_a_sensor_are_shuffled_twice(spark, mid_dir):
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Join") == 1  # with the mean and spread of each sensor
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_residuals_keep_columns_of_the_predicted_point(spark):
+    points = spark.createDataFrame([("a", t, float(t * t), f"at {t}") for t in range(5)], "k string, t long, y double, name string")
+    fits = spark.createDataFrame([("a", 2, j, c) for j, c in enumerate((2.0, 2.0, -1.0))], "k string, p int, j int, coef double")
+    found = ts.ar_residuals(points, fits, ["k"], "t", "y", 2, carry=["name"]).collect()
+    assert sorted((r.last_order, r.name, r.residual) for r in found) == [(t, f"at {t}", 0.0) for t in (2, 3, 4)]
